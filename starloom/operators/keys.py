@@ -70,3 +70,38 @@ def max_key(df: DataFrame, key_col: str) -> int:
     """Largest stored key, 0 when the table is empty."""
     value = df.agg(F.max(key_col)).first()[0]
     return int(value) if value is not None else 0
+
+
+def ordered_prefix_sum(df: DataFrame, order_cols, value_col: str, rank_col: str, prior_col: str) -> DataFrame:
+    """Add a dense rank in ``order_cols`` order and the sum of ``value_col`` over all earlier rows.
+
+    Partition totals (one per partition) give each partition's starting sum; inside a
+    partition a window over that partition alone adds the running part.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import types as T
+
+    staged = stage_sorted(df, order_cols)
+    dtype = staged.schema[value_col].dataType
+    lit_type = f"decimal(38,{dtype.scale})" if isinstance(dtype, T.DecimalType) else "double"
+    rows = staged.groupBy(F.spark_partition_id().alias("_part")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(value_col).alias("s")
+    ).collect()
+    size = 1 + max((r["_part"] for r in rows), default=-1)
+    counts, sums = [0] * size, [0] * size
+    for r in rows:
+        counts[r["_part"]], sums[r["_part"]] = r["n"], r["s"] or 0
+    starts, running = [], 0
+    for s in sums:
+        starts.append(running)
+        running += s
+    start_col = (
+        F.element_at(F.array(*[F.lit(v).cast(lit_type) for v in starts]), F.spark_partition_id() + 1)
+        if starts else F.lit(0).cast(lit_type)
+    )
+    numbered = number_staged(staged, rank_col, counts).withColumns(
+        {"_part": F.spark_partition_id(), "_start": start_col}
+    )
+    w = Window.partitionBy("_part").orderBy(rank_col).rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.col("_start") + F.coalesce(F.sum(value_col).over(w), F.lit(0).cast(lit_type))
+    return numbered.withColumn(prior_col, prior.cast(lit_type)).drop("_part", "_start")
