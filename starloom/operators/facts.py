@@ -137,9 +137,10 @@ class RoutedLines:
     and the three facts, their checks and their writes all read the same staged data.
     """
 
-    def __init__(self, mapped: DataFrame, fee_codes=FEE_CODES):
-        routed = route_flags(mapped, physical=F.col("is_physical"), fee_codes=fee_codes)
+    def __init__(self, mapped: DataFrame, fee_codes=FEE_CODES, checks: dict[str, Column] | None = None):
+        routed = route_flags(mapped, physical=F.coalesce(F.col("is_physical"), F.lit(False)), fee_codes=fee_codes)
         self.staged = stage_sorted(routed, ["src_order"])
+        self.checks = dict(checks or {})
         self.counts = partition_counts(
             self.staged,
             {
@@ -147,28 +148,35 @@ class RoutedLines:
                 "sales": F.col("in_sales"),
                 "fees": F.col("in_fees"),
                 "adjustments": F.col("in_adjustments"),
+                **self.checks,
             },
         )
 
+    def check_totals(self) -> dict[str, int]:
+        """Lines breaking each rule passed as ``checks``, counted in the staging pass."""
+        return {name: sum(self.counts[name]) for name in self.checks}
+
     @property
     def input_lines(self) -> int:
         return sum(self.counts["lines"])
 
-    def fact_sales(self) -> DataFrame:
-        rows = number_staged(self.staged, "sales_key", self.counts["sales"], F.col("in_sales"))
+    def fact_sales(self, start: int = 1) -> DataFrame:
+        rows = number_staged(self.staged, "sales_key", self.counts["sales"], F.col("in_sales"), start)
         return rows.select(F.col("sales_key"), *sales_columns())
 
-    def fact_invoice_fees(self) -> DataFrame:
-        rows = number_staged(self.staged, "fee_key", self.counts["fees"], F.col("in_fees"))
+    def fact_invoice_fees(self, start: int = 1) -> DataFrame:
+        rows = number_staged(self.staged, "fee_key", self.counts["fees"], F.col("in_fees"), start)
         return fee_measures(rows).select(F.col("fee_key"), *fee_columns())
 
-    def fact_inventory_adjustments(self) -> DataFrame:
-        rows = number_staged(self.staged, "adj_key", self.counts["adjustments"], F.col("in_adjustments"))
+    def fact_inventory_adjustments(self, start: int = 1) -> DataFrame:
+        rows = number_staged(self.staged, "adj_key", self.counts["adjustments"], F.col("in_adjustments"), start)
         return rows.select(F.col("adj_key"), *adjustment_columns())
 
-    def facts(self) -> dict[str, DataFrame]:
+    def facts(self, starts: dict[str, int] | None = None) -> dict[str, DataFrame]:
+        """The three facts; ``starts`` gives each fact's first key (default 1)."""
+        starts = starts or {}
         return {
-            "fact_sales": self.fact_sales(),
-            "fact_invoice_fees": self.fact_invoice_fees(),
-            "fact_inventory_adjustments": self.fact_inventory_adjustments(),
+            "fact_sales": self.fact_sales(starts.get("fact_sales", 1)),
+            "fact_invoice_fees": self.fact_invoice_fees(starts.get("fact_invoice_fees", 1)),
+            "fact_inventory_adjustments": self.fact_inventory_adjustments(starts.get("fact_inventory_adjustments", 1)),
         }
