@@ -53,3 +53,14 @@ def calendar_columns(d: Column) -> list[Column]:
 def month_start(col: Column) -> Column:
     """First day of the calendar month of a date or timestamp."""
     return F.trunc(F.to_date(col), "month")
+
+
+def hour_start(ts: Column) -> Column:
+    """The clock hour of a timestamp_ntz, built from its fields so no time zone applies."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def week_start(col: Column) -> Column:
+    """Monday of the week of a date or timestamp_ntz."""
+    d = F.to_date(col)
+    return F.date_sub(d, F.weekday(d))

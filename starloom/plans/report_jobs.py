@@ -163,3 +163,27 @@ def approx_invoice_value_percentiles(spark: SparkSession, folder: str) -> DataFr
 
 def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
     return A.heavy_hitter_products(I.sales(spark, folder))
+
+
+def frequent_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs bought together with support, confidence and lift."""
+    from starloom.operators.baskets import frequent_product_pairs as pairs
+    return pairs(I.sales(spark, folder))
+
+
+def product_bundle_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Bundles: connected components of the frequently-bought-together graph."""
+    from starloom.operators.baskets import product_bundle_components as bundles
+    return bundles(I.sales(spark, folder))
+
+
+def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means segments of identified customers from their RFM values."""
+    from starloom.operators.segments import customer_segments
+    return customer_segments(R.customer_rfm(I.sales(spark, folder)))
+
+
+def weekly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next four weeks' units per product from a trend fitted to the last twelve weeks."""
+    from starloom.operators.forecast import forecast_weekly_demand, weekly_units
+    return forecast_weekly_demand(weekly_units(I.sales(spark, folder)))
