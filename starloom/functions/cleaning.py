@@ -43,15 +43,21 @@ def parse_price(col: Column) -> Column:
     return col.try_cast("decimal(18,6)")
 
 
-def parse_invoice_ts(col: Column) -> Column:
+def date_parts(col: Column) -> Column:
+    """The digit groups of a raw InvoiceDate, as an array of text."""
+    return F.split(F.trim(col), r"[^0-9]+")
+
+
+def invoice_ts_from_parts(text: Column, parts: Column) -> Column:
     """Wall-clock invoice time without a zone, or null when no layout fits.
 
     Tries M/d/yyyy H:mm[:ss], then d/M/yyyy H:mm (only when month-first is not a valid
-    date), then yyyy-MM-dd HH:mm:ss.  Built from split parts and try_make_timestamp_ntz, so
-    no session time zone and no daylight-saving gap can move a value.
+    date), then yyyy-MM-dd HH:mm:ss.  Built from the digit groups with
+    try_make_timestamp_ntz, so no session time zone or daylight-saving gap can move a
+    value.  ``text`` is the raw value, ``parts`` its ``date_parts``; pass them as
+    columns computed once, since every branch reads them.
     """
-    s = strip(col)
-    parts = F.split(s, r"[^0-9]+")
+    t = F.trim(text)
 
     def p(i):
         return parts.getItem(i).cast("int")
@@ -62,12 +68,17 @@ def parse_invoice_ts(col: Column) -> Column:
     day_first = F.when(n == 5, F.try_make_timestamp_ntz(p(2), p(1), p(0), p(3), p(4), F.lit(0)))
     iso = F.try_make_timestamp_ntz(p(0), p(1), p(2), p(3), p(4), p(5))
     return (
-        F.when(s.rlike(SLASH_LAYOUT), F.coalesce(month_first, day_first))
-        .when(s.rlike(ISO_LAYOUT), iso)
+        F.when(t.rlike(SLASH_LAYOUT), F.coalesce(month_first, day_first))
+        .when(t.rlike(ISO_LAYOUT), iso)
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
 
 
+def parse_invoice_ts(col: Column) -> Column:
+    """``invoice_ts_from_parts`` of a single column (convenient for small inputs)."""
+    return invoice_ts_from_parts(col, date_parts(col))
+
+
 def line_total(quantity: Column, unit_price: Column) -> Column:
     """Signed quantity times the exact, unrounded unit price (decimal(29,6))."""
     return quantity.cast("decimal(10,0)") * unit_price

@@ -7,21 +7,29 @@ from pyspark.sql import functions as F
 
 from starloom.rules import NULL_TOKENS
 
-# Unicode white space (Java's \s under UNICODE_CHARACTER_CLASS) plus the information
-# separators U+001C..U+001F, which Python's str.strip also removes.
-_EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
-# Unicode white space only, for profiling padded raw values.
-_EDGE_WHITE = r"(?U)^\s+|\s+$"
+# Unicode white space: tab to carriage return, space, next line, no-break space, ogham
+# space mark, en quad to hair space, line and paragraph separators, narrow no-break
+# space, medium mathematical space and ideographic space.
+UNICODE_WHITE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# Python's str.strip also removes the information separators U+001C..U+001F.
+STRIP_CHARS = UNICODE_WHITE + "\u001c\u001d\u001e\u001f"
 
 
 def strip(col: Column) -> Column:
-    """Remove Unicode white space and U+001C..U+001F at both ends (Python's str.strip)."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Remove Unicode white space and U+001C..U+001F at both ends (Python's str.strip).
+
+    A character-set trim, not a regular expression, so it stays cheap per row.
+    """
+    return F.trim(col, F.lit(STRIP_CHARS))
 
 
 def strip_white(col: Column) -> Column:
     """Remove Unicode white space at both ends."""
-    return F.regexp_replace(col, _EDGE_WHITE, "")
+    return F.trim(col, F.lit(UNICODE_WHITE))
 
 
 def is_null_token(col: Column, tokens=NULL_TOKENS) -> Column:

@@ -29,33 +29,38 @@ def clean_invoice_lines(raw: DataFrame, strict: bool = True, keep=(), tokens=NUL
     when the column is computed; otherwise they come out as null for validation.
     ``keep`` names extra raw columns to carry along (for example ``src_file``).
     """
-    r = nullify_tokens(raw, tokens)
-    ts = C.parse_invoice_ts(F.col("InvoiceDate"))
-    customer = C.normalize_customer_id(F.col("CustomerID"))
+    # Each step is its own projection so that values read by several expressions (the
+    # date's digit groups, the parsed date, quantity and price) are computed once per row.
+    r = nullify_tokens(raw, tokens).withColumn("_date_parts", C.date_parts(F.col("InvoiceDate")))
+    typed = r.select(
+        F.col("src_order").cast("long").alias("src_order"),
+        F.col("InvoiceNo").alias("invoice_no"),
+        C.normalize_code(F.col("StockCode")).alias("stock_code"),
+        C.normalize_description(F.col("Description")).alias("description"),
+        C.parse_quantity(F.col("Quantity")).alias("quantity"),
+        C.invoice_ts_from_parts(F.col("InvoiceDate"), F.col("_date_parts")).alias("invoice_ts"),
+        C.parse_price(F.col("UnitPrice")).alias("unit_price"),
+        C.normalize_customer_id(F.col("CustomerID")).alias("customer_id"),
+        C.normalize_code(F.col("Country")).alias("country"),
+        *[F.col(c) for c in keep],
+        *([F.col("InvoiceDate").alias("_raw_date"), F.col("CustomerID").alias("_raw_customer")] if strict else []),
+    )
+    ts, customer = F.col("invoice_ts"), F.col("customer_id")
     if strict:
         ts = F.when(
             ts.isNull(),
             F.raise_error(F.concat(F.lit("unparseable InvoiceDate at src_order "),
                                    F.col("src_order").cast("string"), F.lit(": "),
-                                   F.coalesce(F.col("InvoiceDate"), F.lit("<null>")))),
+                                   F.coalesce(F.col("_raw_date"), F.lit("<null>")))),
         ).otherwise(ts)
         customer = F.when(
             customer.isNull(),
             F.raise_error(F.concat(F.lit("CustomerID is not a number at src_order "),
-                                   F.col("src_order").cast("string"), F.lit(": "), F.col("CustomerID"))),
+                                   F.col("src_order").cast("string"), F.lit(": "), F.col("_raw_customer"))),
         ).otherwise(customer)
-    quantity = C.parse_quantity(F.col("Quantity"))
-    price = C.parse_price(F.col("UnitPrice"))
-    return r.select(
-        F.col("src_order").cast("long").alias("src_order"),
-        F.col("InvoiceNo").alias("invoice_no"),
-        C.normalize_code(F.col("StockCode")).alias("stock_code"),
-        C.normalize_description(F.col("Description")).alias("description"),
-        quantity.alias("quantity"),
-        ts.alias("invoice_ts"),
-        price.alias("unit_price"),
-        customer.alias("customer_id"),
-        C.normalize_code(F.col("Country")).alias("country"),
-        C.line_total(quantity, price).alias("total_amount"),
+    return typed.select(
+        "src_order", "invoice_no", "stock_code", "description", "quantity",
+        ts.alias("invoice_ts"), "unit_price", customer.alias("customer_id"), "country",
+        C.line_total(F.col("quantity"), F.col("unit_price")).alias("total_amount"),
         *[F.col(c) for c in keep],
     )

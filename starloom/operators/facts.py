@@ -7,12 +7,13 @@ null price on an ordinary product reaches no fact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import classify as K
 from starloom.functions.dates import date_key, time_key
-from starloom.operators.keys import number_staged, partition_counts, stage_sorted
+from starloom.operators.keys import bucket_offsets, range_bounds, range_bucket
+from starloom.sources.workspace import stage_parquet
 from starloom.rules import FEE_CODES, TOTAL_AMOUNT_PRECISION, UNIT_PRICE_PRECISION
 
 
@@ -130,47 +131,64 @@ def adjustment_columns() -> list[Column]:
 
 
 class RoutedLines:
-    """Key-mapped lines staged once in src_order, feeding all three facts.
-
-    Staging sorts the lines by src_order into fixed partitions, so each fact's dense key
-    (1, 2, 3, ... in file order) is the partition's running offset plus the row's position,
-    and the three facts, their checks and their writes all read the same staged data.
+    """Key-mapped lines routed to the three facts, keyed and staged once for all of them.
+
+    Each fact's key numbers its rows 1, 2, 3, ... in src_order.  The lines are cut into
+    src_order ranges at quantiles of src_order (fixed cut points, so any recomputation
+    assigns the same buckets); one aggregation counts every fact's rows per bucket, and
+    the running count of a fact's rows inside a bucket (a window over that bucket alone)
+    plus the bucket's offset gives the key.  Buckets are even by construction, so no task
+    holds more than its share however skewed customers, products or countries are.  The
+    routed lines are then written once, and the three facts, their checks and their
+    writes read that table.
     """
 
-    def __init__(self, mapped: DataFrame, fee_codes=FEE_CODES, checks: dict[str, Column] | None = None):
+    FLAGS = {"sales": "in_sales", "fees": "in_fees", "adjustments": "in_adjustments"}
+    KEYS = {"sales": "sales_key", "fees": "fee_key", "adjustments": "adj_key"}
+
+    def __init__(self, mapped: DataFrame, fee_codes=FEE_CODES, checks: dict[str, Column] | None = None,
+                 buckets: int | None = None, bounds_from: DataFrame | None = None):
+        spark = mapped.sparkSession
         routed = route_flags(mapped, physical=F.coalesce(F.col("is_physical"), F.lit(False)), fee_codes=fee_codes)
-        self.staged = stage_sorted(routed, ["src_order"])
+        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        bounds = range_bounds(bounds_from if bounds_from is not None else mapped, "src_order", n)
+        routed = routed.withColumn("_bucket", range_bucket(F.col("src_order"), bounds))
         self.checks = dict(checks or {})
-        self.counts = partition_counts(
-            self.staged,
-            {
-                "lines": F.lit(True),
-                "sales": F.col("in_sales"),
-                "fees": F.col("in_fees"),
-                "adjustments": F.col("in_adjustments"),
-                **self.checks,
-            },
-        )
-
-    def check_totals(self) -> dict[str, int]:
-        """Lines breaking each rule passed as ``checks``, counted in the staging pass."""
-        return {name: sum(self.counts[name]) for name in self.checks}
+        conditions = {"lines": F.lit(True), **{k: F.col(v) for k, v in self.FLAGS.items()}, **self.checks}
+        rows = routed.groupBy("_bucket").agg(*[F.count_if(c).alias(k) for k, c in conditions.items()]).collect()
+        self.counts = {k: [0] * (len(bounds) + 1) for k in conditions}
+        for r in rows:
+            for k in conditions:
+                self.counts[k][r["_bucket"]] = r[k]
+        window = Window.partitionBy("_bucket").orderBy("src_order").rowsBetween(Window.unboundedPreceding, 0)
+        keyed = routed.filter(F.col("in_sales") | F.col("in_fees") | F.col("in_adjustments"))
+        for fact, flag in self.FLAGS.items():
+            running = F.sum(F.col(flag).cast("long")).over(window)
+            keyed = keyed.withColumn(self.KEYS[fact], F.when(F.col(flag), bucket_offsets(self.counts[fact]) + running - 1))
+        self.staged = stage_parquet(keyed.drop("_bucket"), "routed-lines")
 
     @property
     def input_lines(self) -> int:
         return sum(self.counts["lines"])
 
+    def check_totals(self) -> dict[str, int]:
+        """Lines breaking each rule passed as ``checks``, counted in the bucket-count pass."""
+        return {name: sum(self.counts[name]) for name in self.checks}
+
+    def rows(self, fact: str, start: int = 1) -> DataFrame:
+        """The staged lines of one fact, its key shifted to begin at ``start``."""
+        key = self.KEYS[fact]
+        out = self.staged.filter(F.col(self.FLAGS[fact]))
+        return out.withColumn(key, F.col(key) + (start - 1)) if start != 1 else out
+
     def fact_sales(self, start: int = 1) -> DataFrame:
-        rows = number_staged(self.staged, "sales_key", self.counts["sales"], F.col("in_sales"), start)
-        return rows.select(F.col("sales_key"), *sales_columns())
+        return self.rows("sales", start).select(F.col("sales_key"), *sales_columns())
 
     def fact_invoice_fees(self, start: int = 1) -> DataFrame:
-        rows = number_staged(self.staged, "fee_key", self.counts["fees"], F.col("in_fees"), start)
-        return fee_measures(rows).select(F.col("fee_key"), *fee_columns())
+        return fee_measures(self.rows("fees", start)).select(F.col("fee_key"), *fee_columns())
 
     def fact_inventory_adjustments(self, start: int = 1) -> DataFrame:
-        rows = number_staged(self.staged, "adj_key", self.counts["adjustments"], F.col("in_adjustments"), start)
-        return rows.select(F.col("adj_key"), *adjustment_columns())
+        return self.rows("adjustments", start).select(F.col("adj_key"), *adjustment_columns())
 
     def facts(self, starts: dict[str, int] | None = None) -> dict[str, DataFrame]:
         """The three facts; ``starts`` gives each fact's first key (default 1)."""

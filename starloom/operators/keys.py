@@ -105,3 +105,37 @@ def ordered_prefix_sum(df: DataFrame, order_cols, value_col: str, rank_col: str,
     w = Window.partitionBy("_part").orderBy(rank_col).rowsBetween(Window.unboundedPreceding, -1)
     prior = F.col("_start") + F.coalesce(F.sum(value_col).over(w), F.lit(0).cast(lit_type))
     return numbered.withColumn(prior_col, prior.cast(lit_type)).drop("_part", "_start")
+
+
+
+def range_bounds(df: DataFrame, col: str, buckets: int, relative_error: float = 0.001) -> list:
+    """Up to ``buckets - 1`` increasing cut points of ``col`` at even quantiles (one cheap pass)."""
+    if buckets <= 1:
+        return []
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.approxQuantile(col, probs, relative_error)
+    return sorted(set(c for c in cuts if c is not None))
+
+
+def range_bucket(col: Column, bounds: list) -> Column:
+    """Bucket number 0..len(bounds) of ``col``: the count of cut points not above the value.
+
+    A balanced tree of comparisons, so each row costs log2(buckets) exact comparisons, and
+    the bucket is a monotone function of the value: bucket order is value order.
+    """
+    def tree(lo, hi):
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(col >= F.lit(bounds[mid - 1]), tree(mid, hi)).otherwise(tree(lo, mid - 1))
+
+    return tree(0, len(bounds)).cast("int")
+
+
+def bucket_offsets(counts: list[int], start: int = 1) -> Column:
+    """Per-bucket starting key (start plus all rows of earlier buckets), indexed by ``_bucket``."""
+    offsets, running = [], start
+    for c in counts:
+        offsets.append(running)
+        running += c
+    return F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)

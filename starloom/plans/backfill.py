@@ -24,7 +24,7 @@ from starloom.plans.warehouse import _dimension_checks, _raise_if, build_star
 from starloom.rules import FEE_CODES
 from starloom.schemas import DIMENSIONS, FACTS, TABLES
 from starloom.sources.tables import conform, read_stored, table_path
-from starloom.sources.workspace import stage
+from starloom.sources.workspace import stage, stage_parquet
 
 PROGRESS = "_load_progress"
 PROGRESS_SCHEMA = T.StructType(
@@ -59,7 +59,7 @@ def completed_months(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def load_month(spark: SparkSession, lines: DataFrame, warehouse: str, month: dt.date, fee_codes=FEE_CODES) -> tuple:
     """Merge one month's lines into the warehouse; returns its progress row."""
-    clean = clean_invoice_lines(lines, strict=False)
+    clean = stage_parquet(clean_invoice_lines(lines, strict=False), "clean-lines")
     stored = {spec.name: _read_before(spark, warehouse, spec.name, month) for spec in DIMENSIONS}
     new_rows = {
         "dim_date": stage(M.new_dates(clean, stored["dim_date"])),

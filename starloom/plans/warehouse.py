@@ -22,7 +22,7 @@ from starloom.operators.facts import RoutedLines, map_surrogate_keys
 from starloom.rules import FEE_CODES, TEXT_LIMITS, TOTAL_AMOUNT_PRECISION, UNIT_PRICE_PRECISION
 from starloom.schemas import DIMENSIONS, FACTS, TABLES
 from starloom.sources.tables import read_table, table_path, write_table
-from starloom.sources.workspace import stage
+from starloom.sources.workspace import stage, stage_parquet
 
 
 class LoadValidationError(RuntimeError):
@@ -94,7 +94,7 @@ def _raise_if(problems: list[str]) -> None:
 def build_star(spark: SparkSession, clean: DataFrame, dims: dict[str, DataFrame], fee_codes=FEE_CODES) -> Star:
     """Map keys against ``dims``, stage the lines and validate everything that will be written."""
     mapped = map_surrogate_keys(clean, dims["dim_customer"], dims["dim_product"], dims["dim_country"])
-    routed = RoutedLines(mapped, fee_codes, checks=_routing_checks(fee_codes))
+    routed = RoutedLines(mapped, fee_codes, checks=_routing_checks(fee_codes), bounds_from=clean)
     problems = [f"{v} lines: {k}" for k, v in routed.check_totals().items() if v]
     _raise_if(problems)
     return Star(dims, routed)
@@ -122,7 +122,7 @@ def full_load(spark: SparkSession, raw: DataFrame, warehouse: str, fee_codes=FEE
     Dimensions are derived from the lines, keys are dense and deterministic, so a rerun or a
     restart after a failure writes identical tables.
     """
-    clean = clean_invoice_lines(raw, strict=False)
+    clean = stage_parquet(clean_invoice_lines(raw, strict=False), "clean-lines")
     dims = {
         "dim_date": stage(D.dim_date(clean)),
         "dim_time": D.dim_time(spark),
@@ -147,7 +147,7 @@ def reload_facts(spark: SparkSession, raw: DataFrame, warehouse: str, fee_codes=
 
     Returns (table_name, rows_loaded, amount_total).
     """
-    clean = clean_invoice_lines(raw, strict=False)
+    clean = stage_parquet(clean_invoice_lines(raw, strict=False), "clean-lines")
     dims = {
         "dim_country": D.dim_country(clean),
         "dim_customer": D.dim_customer(clean),
@@ -193,7 +193,7 @@ def incremental_load(spark: SparkSession, raw: DataFrame, warehouse: str, fee_co
     stored twice uses its smaller key; a null stored is_physical counts as not physical).
     Returns (table_name, rows_added, rows_total).
     """
-    clean = clean_invoice_lines(raw, strict=False)
+    clean = stage_parquet(clean_invoice_lines(raw, strict=False), "clean-lines")
     stored = _stored_dims(spark, warehouse)
     stored_counts = {name: df.count() for name, df in stored.items()}
     new_rows = new_dimension_rows(spark, clean, stored, fee_codes)

@@ -19,7 +19,7 @@ from starloom.plans.warehouse import build_star, full_load, reload_facts as _rel
 from starloom.schemas import FACT_SALES
 from starloom.sources.layout import read_clustered, write_clustered
 from starloom.sources.tables import read_table, table_path, write_table
-from starloom.sources.workspace import new_run_dir, stage
+from starloom.sources.workspace import new_run_dir, stage, stage_parquet
 
 STORED = ("dw_customer", "dw_product", "dw_country", "dw_date")
 
@@ -48,7 +48,7 @@ def dim_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, folder: str):
-    clean = I.clean_lines(spark, folder, strict=False)
+    clean = stage_parquet(I.clean_lines(spark, folder, strict=False), "clean-lines")
     dims = {"dim_country": D.dim_country(clean), "dim_customer": D.dim_customer(clean),
             "dim_product": D.dim_product(clean)}
     return build_star(spark, clean, dims)
@@ -139,7 +139,7 @@ def check_delete_restrict(spark: SparkSession, folder: str) -> DataFrame:
 def conform_types_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Over-long text and out-of-range money in the stored dimensions and the facts to load."""
     s = _stored(spark, folder)
-    clean = I.clean_lines(spark, folder, strict=False)
+    clean = stage_parquet(I.clean_lines(spark, folder, strict=False), "clean-lines")
     dims = {"dim_country": D.dim_country(clean), "dim_customer": D.dim_customer(clean),
             "dim_product": D.dim_product(clean)}
     routed = _unvalidated_routed(spark, clean, dims)
@@ -149,21 +149,18 @@ def conform_types_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def _unvalidated_routed(spark, clean, dims):
     from starloom.operators.facts import RoutedLines
-    return RoutedLines(_map_keys(clean, dims["dim_customer"], dims["dim_product"], dims["dim_country"]))
+    return RoutedLines(_map_keys(clean, dims["dim_customer"], dims["dim_product"], dims["dim_country"]),
+                       bounds_from=clean)
 
 
 def unrounded_facts(routed) -> dict[str, DataFrame]:
     """Fact rows keyed as loaded, with exact (unrounded) measures, for range checks."""
     from starloom.operators.facts import fee_measures
-    from starloom.operators.keys import number_staged
-    st, c = routed.staged, routed.counts
     cols = ["invoice_no", "unit_price", "total_amount"]
     return {
-        "fact_sales": number_staged(st, "sales_key", c["sales"], F.col("in_sales")).select("sales_key", *cols),
-        "fact_invoice_fees": fee_measures(number_staged(st, "fee_key", c["fees"], F.col("in_fees"))).select(
-            "fee_key", *cols),
-        "fact_inventory_adjustments": number_staged(st, "adj_key", c["adjustments"], F.col("in_adjustments")).select(
-            "adj_key", *cols),
+        "fact_sales": routed.rows("sales").select("sales_key", *cols),
+        "fact_invoice_fees": fee_measures(routed.rows("fees")).select("fee_key", *cols),
+        "fact_inventory_adjustments": routed.rows("adjustments").select("adj_key", *cols),
     }
 
 

@@ -51,3 +51,14 @@ def stage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage_parquet(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the shared folder and read it back.
+
+    Later passes then read only the columns they need, and a lost executor re-reads the
+    table instead of recomputing the plan that made it.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
