@@ -103,9 +103,7 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write loadable and quarantined lines as two tables; return the quarantined ones."""
     raw = I.invoice_lines(spark, folder)
     run = new_run_dir(spark, "quarantine")
-    tagged = stage(raw.withColumn("reasons", Q.line_reasons()))
-    loadable = tagged.filter(F.size("reasons") == 0).drop("reasons")
-    quarantined = tagged.filter(F.size("reasons") > 0)
+    loadable, quarantined = Q.split_quarantine(raw)
     loadable.write.mode("overwrite").parquet(f"{run}/loadable_lines")
     quarantined.write.mode("overwrite").parquet(f"{run}/quarantined_lines")
     back = spark.read.parquet(f"{run}/quarantined_lines")
