@@ -12,15 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators import merge as M
 from starloom.operators.cleaning import clean_invoice_lines
-from starloom.operators.keys import max_key
 from starloom.operators.profiling import delivery_month
-from starloom.plans.warehouse import _dimension_checks, _raise_if, build_star
+from starloom.plans.warehouse import _dimension_checks, _raise_if, build_star, max_keys
 from starloom.rules import FEE_CODES
 from starloom.schemas import DIMENSIONS, FACTS, TABLES
 from starloom.sources.tables import conform, read_stored, table_path
@@ -47,10 +46,13 @@ def _read_before(spark: SparkSession, warehouse: str, name: str, month: dt.date)
     return df.filter(F.col("load_month") < F.lit(month)).drop("load_month")
 
 
-def _write_month(df: DataFrame, warehouse: str, name: str, month: dt.date) -> None:
-    (conform(df, name).withColumn("load_month", F.lit(month)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("load_month")
+def _write_month(df: DataFrame, warehouse: str, name: str, month: dt.date) -> int:
+    """Replace the month's partition of a table; returns the rows written."""
+    obs = Observation(f"month_{name}")
+    (conform(df, name).withColumn("load_month", F.lit(month)).observe(obs, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_month")
      .parquet(table_path(warehouse, name)))
+    return obs.get["rows"]
 
 
 def completed_months(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -61,27 +63,29 @@ def load_month(spark: SparkSession, lines: DataFrame, warehouse: str, month: dt.
     """Merge one month's lines into the warehouse; returns its progress row."""
     clean = stage_parquet(clean_invoice_lines(lines, strict=False), "clean-lines")
     stored = {spec.name: _read_before(spark, warehouse, spec.name, month) for spec in DIMENSIONS}
+    facts_before = {spec.name: _read_before(spark, warehouse, spec.name, month) for spec in FACTS}
+    last = max_keys({**{n: (stored[n], TABLES[n].primary_key) for n in ("dim_country", "dim_customer", "dim_product")},
+                     **{n: (df, TABLES[n].primary_key) for n, df in facts_before.items()}})
     new_rows = {
         "dim_date": stage(M.new_dates(clean, stored["dim_date"])),
         "dim_time": stage(M.new_hours(spark, stored["dim_time"])),
-        "dim_country": M.new_countries(clean, stored["dim_country"]),
-        "dim_customer": M.new_customers(clean, stored["dim_customer"]),
-        "dim_product": M.new_products(clean, stored["dim_product"], fee_codes),
+        "dim_country": M.new_countries(clean, stored["dim_country"], last["dim_country"]),
+        "dim_customer": M.new_customers(clean, stored["dim_customer"], last["dim_customer"]),
+        "dim_product": M.new_products(clean, stored["dim_product"], fee_codes, last["dim_product"]),
     }
     _raise_if(_dimension_checks(new_rows))
     merged = {name: M.merged(stored[name], new_rows[name]) for name in stored}
     star = build_star(spark, clean, merged, fee_codes)
-    key_col = {spec.name: spec.primary_key for spec in FACTS}
-    starts = {name: max_key(_read_before(spark, warehouse, name, month), key_col[name]) + 1 for name in key_col}
-    facts = star.routed.facts(starts)
+    facts = star.routed.facts({name: last[name] + 1 for name in facts_before})
+    written = {}
     for spec in DIMENSIONS:
-        _write_month(new_rows[spec.name], warehouse, spec.name, month)
+        written[spec.name] = _write_month(new_rows[spec.name], warehouse, spec.name, month)
     for spec in FACTS:
         _write_month(facts[spec.name], warehouse, spec.name, month)
     counts = star.routed.counts
     return (
         month, star.routed.input_lines, sum(counts["sales"]), sum(counts["fees"]), sum(counts["adjustments"]),
-        new_rows["dim_customer"].count(), new_rows["dim_product"].count(),
+        written["dim_customer"], written["dim_product"],
     )
 
 

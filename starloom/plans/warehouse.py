@@ -65,25 +65,36 @@ def _routing_checks(fee_codes) -> dict:
 
 
 def _dimension_checks(dims: dict[str, DataFrame]) -> list[str]:
-    """Nulls in required columns, repeated keys and over-long text in the dimensions to write."""
-    problems = []
+    """Nulls in required columns, repeated keys and over-long text in the dimensions to write.
+
+    All tables are checked in one job: each contributes one row of counts.
+    """
+    frames = []
     for name, df in dims.items():
         spec = TABLES[name]
-        aggs = [F.count_if(F.col(c).isNull()).alias(f"null {c}") for c in spec.required]
-        aggs += [F.count_if(F.length(c) > TEXT_LIMITS[c]).alias(f"too long {c}")
-                 for c in spec.columns if c in TEXT_LIMITS]
-        aggs += [F.count(F.lit(1)).alias("rows"), F.countDistinct(spec.primary_key).alias("distinct pk")]
+        checks = [(f"null {c}", F.count_if(F.col(c).isNull())) for c in spec.required]
+        checks += [(f"too long {c}", F.count_if(F.length(c) > TEXT_LIMITS[c])) for c in spec.columns if c in TEXT_LIMITS]
+        checks += [(f"repeated {spec.primary_key}", F.count(F.lit(1)) - F.countDistinct(spec.primary_key))]
         if spec.business_key:
-            aggs.append(F.countDistinct(spec.business_key).alias("distinct bk"))
-        row = df.agg(*aggs).first().asDict()
-        for k, v in row.items():
-            if k.startswith(("null", "too long")) and v:
-                problems.append(f"{name}: {v} rows with {k}")
-        if row["distinct pk"] != row["rows"]:
-            problems.append(f"{name}: repeated {spec.primary_key}")
-        if spec.business_key and row["distinct bk"] != row["rows"]:
-            problems.append(f"{name}: repeated {spec.business_key}")
-    return problems
+            checks.append((f"repeated {spec.business_key}",
+                           F.count(F.col(spec.business_key)) - F.countDistinct(spec.business_key)))
+        frames.append(df.agg(F.array(*[F.struct(F.lit(f"{name}: {label}").alias("problem"),
+                                                 agg.cast("long").alias("rows")) for label, agg in checks]).alias("c")))
+    merged = frames[0]
+    for f in frames[1:]:
+        merged = merged.unionByName(f)
+    found = merged.select(F.explode("c").alias("c")).select("c.*").filter(F.col("rows") > 0).collect()
+    return [f"{r['problem']} ({r['rows']} rows)" for r in found]
+
+
+def max_keys(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
+    """Largest stored key of several tables in one job (0 for an empty table)."""
+    frames = [df.agg(F.max(key).cast("long").alias("k")).select(F.lit(name).alias("t"), "k")
+              for name, (df, key) in tables.items()]
+    merged = frames[0]
+    for f in frames[1:]:
+        merged = merged.unionByName(f)
+    return {r["t"]: int(r["k"] or 0) for r in merged.collect()}
 
 
 def _raise_if(problems: list[str]) -> None:
