@@ -145,6 +145,8 @@ class RoutedLines:
 
     FLAGS = {"sales": "in_sales", "fees": "in_fees", "adjustments": "in_adjustments"}
     KEYS = {"sales": "sales_key", "fees": "fee_key", "adjustments": "adj_key"}
+    FACT_INPUTS = ("src_order", "invoice_no", "stock_code", "description", "customer_key", "product_key",
+                   "country_key", "date_key", "time_key", "quantity", "unit_price", "total_amount")
 
     def __init__(self, mapped: DataFrame, fee_codes=FEE_CODES, checks: dict[str, Column] | None = None,
                  buckets: int | None = None, bounds_from: DataFrame | None = None):
@@ -161,7 +163,9 @@ class RoutedLines:
             for k in conditions:
                 self.counts[k][r["_bucket"]] = r[k]
         window = Window.partitionBy("_bucket").orderBy("src_order").rowsBetween(Window.unboundedPreceding, 0)
-        keyed = routed.filter(F.col("in_sales") | F.col("in_fees") | F.col("in_adjustments"))
+        # only routed lines, and only the columns the facts read, cross the shuffle
+        keyed = routed.filter(F.col("in_sales") | F.col("in_fees") | F.col("in_adjustments")).select(
+            *self.FACT_INPUTS, *self.FLAGS.values(), "_bucket")
         for fact, flag in self.FLAGS.items():
             running = F.sum(F.col(flag).cast("long")).over(window)
             keyed = keyed.withColumn(self.KEYS[fact], F.when(F.col(flag), bucket_offsets(self.counts[fact]) + running - 1))
