@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from starloom.rules import GUEST_CUSTOMER_ID
 
 
-def approx_distinct_customers_by_country_month(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct identified customers per country and month.
+def approx_distinct_customers_by_country_month(sales: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HLL sketch estimate of distinct identified customers per country and month.
 
-    Each task keeps one small sketch per group and the sketches are merged after the
-    shuffle, so memory per group is fixed whatever the number of customers.
+    Each task keeps one bounded sketch per group (2^lg_config_k buckets at most; small
+    groups keep an exact list of hash coupons) and the sketches are merged after the
+    shuffle.  With lg_config_k = 14 the relative standard error is about 0.8%, and small
+    groups come out exact.
     """
     return (
         sales.filter(F.col("customer_id") != GUEST_CUSTOMER_ID)
         .groupBy("country_name", "year", "month")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("double").alias("approx_customers"))
     )
 
 

@@ -194,8 +194,9 @@ def daily_revenue_moving_average(sales: DataFrame, dim_date: DataFrame, days: in
     spread = per_day.select(
         F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("lag"), "net_revenue", "date"
     ).select(F.date_add("date", F.col("lag")).alias("date"), "net_revenue")
+    # exact decimal sum, then one division in double (a decimal average would round first)
     window = spread.join(calendar, "date", "left_semi").groupBy("date").agg(
-        F.avg("net_revenue").cast("double").alias("avg_7d")
+        (F.sum("net_revenue").cast("double") / F.count(F.lit(1))).alias("avg_7d")
     )
     return per_day.join(window, "date", "left").select("date", "net_revenue", "avg_7d")
 
