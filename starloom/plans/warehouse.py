@@ -225,11 +225,6 @@ def read_warehouse(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, warehouse, name) for name in TABLES}
 
 
-def table_exists(spark: SparkSession, warehouse: str, name: str) -> bool:
-    from starloom.sources.tables import read_stored
-    return read_stored(spark, table_path(warehouse, name), missing_ok=True) is not None
-
-
 _NEW_ROWS = {
     "dim_country": lambda spark, clean, stored, fee_codes: M.new_countries(clean, stored),
     "dim_customer": lambda spark, clean, stored, fee_codes: M.new_customers(clean, stored),
