@@ -175,3 +175,26 @@ def test_description_conflicts_and_dim_product(lines):
             expected.append((code, len(g), top.description, int(top.n), int(rest.n.max()), bool(rest.n.max() == top.n)))
     ok, why = same_rows(P.description_conflicts(clean).collect(), expected)
     assert ok, why
+
+
+def test_invoice_value_percentiles_within_bounds(spark, data_dir, lines):
+    import math
+
+    clean, sales, s = lines
+    fees = V.fee_view(clean)
+    totals = R.invoice_totals(sales, fees).toPandas()
+    vals = totals[~totals.invoice_no.str.startswith("C") & (totals.net_amount > 0)].set_index("invoice_no").net_amount
+    countries = s[["invoice_no", "country_name"]].drop_duplicates()
+    joined = countries[countries.invoice_no.isin(vals.index)].assign(v=lambda d: d.invoice_no.map(vals).astype(float))
+
+    def exact(xs, q):
+        xs = sorted(xs)
+        return xs[max(0, math.ceil(q * len(xs)) - 1)]
+
+    got = {r["country_name"]: r for r in A.approx_invoice_value_percentiles(R.invoice_totals(sales, fees), sales).collect()}
+    for country, g in joined.groupby("country_name"):
+        r = got[country]
+        assert r["invoices"] == len(g)
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            e = exact(list(g.v), q)
+            assert abs(r[col] - e) <= 0.05 * abs(e), (country, q, r[col], e)
