@@ -41,9 +41,18 @@ class Star:
         self.facts = self.routed.facts()
 
 
-def _routing_checks(fee_codes) -> dict:
-    """Per-line rule checks on the staged lines, counted in the same pass as the fact keys."""
-    s, f, a = F.col("in_sales"), F.col("in_fees"), F.col("in_adjustments")
+ALL_FACTS = ("fact_sales", "fact_invoice_fees", "fact_inventory_adjustments")
+
+
+def _routing_checks(fee_codes, facts=ALL_FACTS) -> dict:
+    """Per-line rule checks for the facts to be written, counted in the key-assignment pass.
+
+    An unparseable date or non-numeric customer fails any load; the other rules apply to
+    the lines that reach one of ``facts``.
+    """
+    s = F.col("in_sales") if "fact_sales" in facts else F.lit(False)
+    f = F.col("in_fees") if "fact_invoice_fees" in facts else F.lit(False)
+    a = F.col("in_adjustments") if "fact_inventory_adjustments" in facts else F.lit(False)
     routed = s | f | a
     price, total, qty = F.col("unit_price"), F.col("total_amount"), F.col("quantity")
     fee_total = K.fee_quantity(F.col("stock_code"), qty).cast("decimal(10,0)") * price
@@ -102,10 +111,11 @@ def _raise_if(problems: list[str]) -> None:
         raise LoadValidationError("load rejected, no table changed: " + "; ".join(problems))
 
 
-def build_star(spark: SparkSession, clean: DataFrame, dims: dict[str, DataFrame], fee_codes=FEE_CODES) -> Star:
-    """Map keys against ``dims``, stage the lines and validate everything that will be written."""
+def build_star(spark: SparkSession, clean: DataFrame, dims: dict[str, DataFrame], fee_codes=FEE_CODES,
+               facts=ALL_FACTS) -> Star:
+    """Map keys against ``dims``, stage the lines and validate the rules of ``facts``."""
     mapped = map_surrogate_keys(clean, dims["dim_customer"], dims["dim_product"], dims["dim_country"])
-    routed = RoutedLines(mapped, fee_codes, checks=_routing_checks(fee_codes), bounds_from=clean)
+    routed = RoutedLines(mapped, fee_codes, checks=_routing_checks(fee_codes, facts), bounds_from=clean)
     problems = [f"{v} lines: {k}" for k, v in routed.check_totals().items() if v]
     _raise_if(problems)
     return Star(dims, routed)

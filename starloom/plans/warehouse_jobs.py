@@ -47,11 +47,12 @@ def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     return _write_and_read(spark, D.dim_product(I.clean_lines(spark, folder)), "dim_product", "dim-product")
 
 
-def _star(spark: SparkSession, folder: str):
+def _star(spark: SparkSession, folder: str, fact: str):
+    """Dimensions and staged routed lines of ``folder``, validated for the one fact to write."""
     clean = stage_parquet(I.clean_lines(spark, folder, strict=False), "clean-lines")
     dims = {"dim_country": D.dim_country(clean), "dim_customer": D.dim_customer(clean),
             "dim_product": D.dim_product(clean)}
-    return build_star(spark, clean, dims)
+    return build_star(spark, clean, dims, facts=(fact,))
 
 
 def map_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,15 +62,16 @@ def map_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _write_and_read(spark, _star(spark, folder).facts["fact_sales"], "fact_sales", "fact-sales")
+    return _write_and_read(spark, _star(spark, folder, "fact_sales").facts["fact_sales"], "fact_sales", "fact-sales")
 
 
 def fact_invoice_fees(spark: SparkSession, folder: str) -> DataFrame:
-    return _write_and_read(spark, _star(spark, folder).facts["fact_invoice_fees"], "fact_invoice_fees", "fact-fees")
+    star = _star(spark, folder, "fact_invoice_fees")
+    return _write_and_read(spark, star.facts["fact_invoice_fees"], "fact_invoice_fees", "fact-fees")
 
 
 def fact_inventory_adjustments(spark: SparkSession, folder: str) -> DataFrame:
-    star = _star(spark, folder)
+    star = _star(spark, folder, "fact_inventory_adjustments")
     return _write_and_read(spark, star.facts["fact_inventory_adjustments"], "fact_inventory_adjustments", "fact-adj")
 
 
@@ -91,7 +93,7 @@ def monthly_backfill_with_restart(spark: SparkSession, folder: str) -> DataFrame
 def cluster_fact_tables(spark: SparkSession, folder: str) -> DataFrame:
     """fact_sales written in date_key ranges, sorted by date_key and invoice_no, read back."""
     path = table_path(new_run_dir(spark, "clustered"), "fact_sales")
-    write_clustered(_star(spark, folder).facts["fact_sales"], path)
+    write_clustered(_star(spark, folder, "fact_sales").facts["fact_sales"], path)
     return read_clustered(spark, path, FACT_SALES.schema)
 
 
