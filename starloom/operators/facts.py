@@ -149,7 +149,7 @@ class RoutedLines:
                    "country_key", "date_key", "time_key", "quantity", "unit_price", "total_amount")
 
     def __init__(self, mapped: DataFrame, fee_codes=FEE_CODES, checks: dict[str, Column] | None = None,
-                 buckets: int | None = None, bounds_from: DataFrame | None = None):
+                 buckets: int | None = None, bounds_from: DataFrame | None = None, carry=()):
         spark = mapped.sparkSession
         routed = route_flags(mapped, physical=F.coalesce(F.col("is_physical"), F.lit(False)), fee_codes=fee_codes)
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -165,7 +165,8 @@ class RoutedLines:
         window = Window.partitionBy("_bucket").orderBy("src_order").rowsBetween(Window.unboundedPreceding, 0)
         # only routed lines, and only the columns the facts read, cross the shuffle
         keyed = routed.filter(F.col("in_sales") | F.col("in_fees") | F.col("in_adjustments")).select(
-            *self.FACT_INPUTS, *self.FLAGS.values(), "_bucket")
+            *self.FACT_INPUTS, *carry, *self.FLAGS.values(), "_bucket")
+        self.carry = tuple(carry)
         for fact, flag in self.FLAGS.items():
             running = F.sum(F.col(flag).cast("long")).over(window)
             keyed = keyed.withColumn(self.KEYS[fact], F.when(F.col(flag), bucket_offsets(self.counts[fact]) + running - 1))
@@ -186,13 +187,13 @@ class RoutedLines:
         return out.withColumn(key, F.col(key) + (start - 1)) if start != 1 else out
 
     def fact_sales(self, start: int = 1) -> DataFrame:
-        return self.rows("sales", start).select(F.col("sales_key"), *sales_columns())
+        return self.rows("sales", start).select(F.col("sales_key"), *sales_columns(), *self.carry)
 
     def fact_invoice_fees(self, start: int = 1) -> DataFrame:
-        return fee_measures(self.rows("fees", start)).select(F.col("fee_key"), *fee_columns())
+        return fee_measures(self.rows("fees", start)).select(F.col("fee_key"), *fee_columns(), *self.carry)
 
     def fact_inventory_adjustments(self, start: int = 1) -> DataFrame:
-        return self.rows("adjustments", start).select(F.col("adj_key"), *adjustment_columns())
+        return self.rows("adjustments", start).select(F.col("adj_key"), *adjustment_columns(), *self.carry)
 
     def facts(self, starts: dict[str, int] | None = None) -> dict[str, DataFrame]:
         """The three facts; ``starts`` gives each fact's first key (default 1)."""

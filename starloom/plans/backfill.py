@@ -1,31 +1,42 @@
 """Month-by-month backfill of the monthly export files into one warehouse, restartable.
 
 Each delivery month (YYYY_MM in the export file name) is loaded oldest first as an
-insert-only dimension merge plus that month's fact rows.  Every table is partitioned by
-``load_month`` and each month's rows are written with dynamic partition overwrite, so
-redoing a month after a stop replaces exactly what the interrupted attempt wrote.  A
-month is recorded in the progress table only after all of its writes; a restart skips
-recorded months and redoes the first unrecorded one.
+insert-only merge of that month's new dimension members plus that month's fact rows, so
+after month M the warehouse holds exactly what loading months 1..M one after the other
+gives.  The months' contents are computed together, as set operations: a customer,
+product, country or day is new in the first delivery month that carries it, takes its
+attributes from that month's lines only, and gets its key from a dense numbering over
+(first month, the dimension's own order), which is what continuing the keys month by
+month gives.  Fact keys number every line in src_order.
+
+Every table is partitioned by ``load_month``.  Months are then written one at a time with
+dynamic partition overwrite and recorded in the progress table only after all of their
+writes; a restart recomputes the same contents, skips recorded months and rewrites the
+first unrecorded one completely, so no month is loaded twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators import merge as M
+from starloom.functions.classify import is_physical
+from starloom.functions.dates import calendar_columns
+from starloom.operators import dimensions as D
 from starloom.operators.cleaning import clean_invoice_lines
+from starloom.operators.keys import with_dense_key
 from starloom.operators.profiling import delivery_month
-from starloom.plans.warehouse import _dimension_checks, _raise_if, build_star, max_keys
-from starloom.rules import FEE_CODES
+from starloom.plans.warehouse import _dimension_checks, _raise_if, build_star
+from starloom.rules import FEE_CODES, UNKNOWN_DESCRIPTION
 from starloom.schemas import DIMENSIONS, FACTS, TABLES
 from starloom.sources.tables import conform, read_stored, table_path
 from starloom.sources.workspace import stage, stage_parquet
 
 PROGRESS = "_load_progress"
+MONTH = "load_month"
 PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("file_month", T.DateType()),
@@ -39,56 +50,48 @@ PROGRESS_SCHEMA = T.StructType(
 )
 
 
-def _read_before(spark: SparkSession, warehouse: str, name: str, month: dt.date) -> DataFrame:
-    """Rows of a month-partitioned table written for months before ``month``."""
-    schema = T.StructType(list(TABLES[name].schema.fields) + [T.StructField("load_month", T.DateType())])
-    df = read_stored(spark, table_path(warehouse, name), schema, missing_ok=True)
-    return df.filter(F.col("load_month") < F.lit(month)).drop("load_month")
+def _first_month_only(per_month: DataFrame, key: str) -> DataFrame:
+    """Rows of the first month that carries each business key."""
+    first = per_month.groupBy(key).agg(F.min(MONTH).alias("_first"))
+    return per_month.join(first, key).filter(F.col(MONTH) == F.col("_first")).drop("_first")
+
+
+def monthly_dimensions(spark: SparkSession, clean: DataFrame, fee_codes=FEE_CODES) -> dict[str, DataFrame]:
+    """Every month's new members of the five dimensions, keyed, with their ``load_month``."""
+    customers = _first_month_only(
+        clean.groupBy(MONTH, "customer_id").agg(F.min_by("country", "src_order").alias("country_name")), "customer_id")
+    votes = clean.groupBy(MONTH, "stock_code", "description").agg(
+        F.count(F.lit(1)).alias("votes"), F.min("src_order").alias("first_seen"))
+    rank = F.struct((F.col("description") == UNKNOWN_DESCRIPTION).alias("unknown"), (-F.col("votes")).alias("nv"),
+                    F.col("first_seen"))
+    products = _first_month_only(
+        votes.groupBy(MONTH, "stock_code").agg(F.min_by("description", rank).alias("description")), "stock_code"
+    ).withColumn("is_physical", is_physical(F.col("stock_code"), fee_codes))
+    countries = _first_month_only(
+        clean.groupBy(MONTH, F.col("country").alias("country_name")).agg(F.min("src_order").alias("first_seen")),
+        "country_name")
+    spans = clean.groupBy(MONTH).agg(F.min("invoice_ts").alias("lo"), F.max("invoice_ts").alias("hi"))
+    days = spans.select(MONTH, F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"), F.expr("INTERVAL 1 DAY")))
+                        .alias("date")).groupBy("date").agg(F.min(MONTH).alias(MONTH))
+    return {
+        "dim_date": stage(days.select(*calendar_columns(F.col("date")), MONTH)),
+        "dim_time": D.dim_time(spark).withColumn(MONTH, F.lit(None).cast("date")),
+        "dim_country": with_dense_key(countries, [MONTH, "first_seen"], "country_key"),
+        "dim_customer": with_dense_key(customers, [MONTH, "customer_id"], "customer_key"),
+        "dim_product": with_dense_key(products, [MONTH, "stock_code"], "product_key"),
+    }
 
 
-def _write_month(df: DataFrame, warehouse: str, name: str, month: dt.date) -> int:
-    """Replace the month's partition of a table; returns the rows written."""
-    obs = Observation(f"month_{name}")
-    (conform(df, name).withColumn("load_month", F.lit(month)).observe(obs, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_month")
-     .parquet(table_path(warehouse, name)))
-    return obs.get["rows"]
+def _write_month(df: DataFrame, warehouse: str, name: str, month: dt.date) -> None:
+    """Replace one month's partition of a table."""
+    (conform(df, name).withColumn(MONTH, F.lit(month)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(table_path(warehouse, name)))
 
 
 def completed_months(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_stored(spark, table_path(warehouse, PROGRESS), PROGRESS_SCHEMA, missing_ok=True)
 
 
-def load_month(spark: SparkSession, lines: DataFrame, warehouse: str, month: dt.date, fee_codes=FEE_CODES) -> tuple:
-    """Merge one month's lines into the warehouse; returns its progress row."""
-    clean = stage_parquet(clean_invoice_lines(lines, strict=False), "clean-lines")
-    stored = {spec.name: _read_before(spark, warehouse, spec.name, month) for spec in DIMENSIONS}
-    facts_before = {spec.name: _read_before(spark, warehouse, spec.name, month) for spec in FACTS}
-    last = max_keys({**{n: (stored[n], TABLES[n].primary_key) for n in ("dim_country", "dim_customer", "dim_product")},
-                     **{n: (df, TABLES[n].primary_key) for n, df in facts_before.items()}})
-    new_rows = {
-        "dim_date": stage(M.new_dates(clean, stored["dim_date"])),
-        "dim_time": stage(M.new_hours(spark, stored["dim_time"])),
-        "dim_country": M.new_countries(clean, stored["dim_country"], last["dim_country"]),
-        "dim_customer": M.new_customers(clean, stored["dim_customer"], last["dim_customer"]),
-        "dim_product": M.new_products(clean, stored["dim_product"], fee_codes, last["dim_product"]),
-    }
-    _raise_if(_dimension_checks(new_rows))
-    merged = {name: M.merged(stored[name], new_rows[name]) for name in stored}
-    star = build_star(spark, clean, merged, fee_codes)
-    facts = star.routed.facts({name: last[name] + 1 for name in facts_before})
-    written = {}
-    for spec in DIMENSIONS:
-        written[spec.name] = _write_month(new_rows[spec.name], warehouse, spec.name, month)
-    for spec in FACTS:
-        _write_month(facts[spec.name], warehouse, spec.name, month)
-    counts = star.routed.counts
-    return (
-        month, star.routed.input_lines, sum(counts["sales"]), sum(counts["fees"]), sum(counts["adjustments"]),
-        written["dim_customer"], written["dim_product"],
-    )
-
-
 def monthly_backfill(spark: SparkSession, raw: DataFrame, warehouse: str, fee_codes=FEE_CODES,
                      stop_after: int | None = None) -> DataFrame:
     """Load every delivery month not yet recorded, oldest first; returns the progress table.
@@ -96,19 +99,42 @@ def monthly_backfill(spark: SparkSession, raw: DataFrame, warehouse: str, fee_co
     ``stop_after`` stops after that many months in this call, as an operator would stop a
     long backfill; calling again resumes with the next month.
     """
-    tagged = raw.withColumn("_month", delivery_month(F.col("src_file")))
-    months = [r["_month"] for r in tagged.select("_month").distinct().orderBy("_month").collect()]
+    tagged = raw.withColumn(MONTH, delivery_month(F.col("src_file")))
+    clean = stage_parquet(clean_invoice_lines(tagged, strict=False, keep=(MONTH,)), "backfill-lines")
+    dims = monthly_dimensions(spark, clean, fee_codes)
+    _raise_if(_dimension_checks({name: df.drop(MONTH) for name, df in dims.items()}))
+    star = build_star(spark, clean, {n: df.drop(MONTH) for n, df in dims.items()}, fee_codes, carry=(MONTH,))
+    facts = star.routed.facts()
+
+    lines = {r[MONTH]: r["n"] for r in clean.groupBy(MONTH).agg(F.count(F.lit(1)).alias("n")).collect()}
+    routed = {r[MONTH]: r for r in star.routed.staged.groupBy(MONTH).agg(
+        F.count_if("in_sales").alias("sales"), F.count_if("in_fees").alias("fees"),
+        F.count_if("in_adjustments").alias("adjustments")).collect()}
+    members = {}
+    for name in ("dim_customer", "dim_product"):
+        for r in dims[name].groupBy(MONTH).agg(F.count(F.lit(1)).alias("n")).collect():
+            members[(name, r[MONTH])] = r["n"]
+
     done = {r["file_month"] for r in completed_months(spark, warehouse).select("file_month").collect()}
+    months = sorted(lines)
     loaded = 0
-    for month in months:
+    for i, month in enumerate(months):
         if month in done:
             continue
         if stop_after is not None and loaded >= stop_after:
             break
-        row = load_month(spark, tagged.filter(F.col("_month") == F.lit(month)).drop("_month"), warehouse,
-                         month, fee_codes)
+        for spec in DIMENSIONS:
+            rows = dims[spec.name]
+            # the 24 hours belong to the first month
+            rows = rows.filter(F.col(MONTH) == F.lit(month)) if spec.name != "dim_time" else (
+                rows if i == 0 else rows.limit(0))
+            _write_month(rows.drop(MONTH), warehouse, spec.name, month)
+        for spec in FACTS:
+            _write_month(facts[spec.name].filter(F.col(MONTH) == F.lit(month)).drop(MONTH), warehouse, spec.name, month)
+        r = routed.get(month)
+        row = (month, lines[month], r["sales"] if r else 0, r["fees"] if r else 0, r["adjustments"] if r else 0,
+               members.get(("dim_customer", month), 0), members.get(("dim_product", month), 0))
         spark.createDataFrame([row], PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(
-            table_path(warehouse, PROGRESS)
-        )
+            table_path(warehouse, PROGRESS))
         loaded += 1
     return completed_months(spark, warehouse)

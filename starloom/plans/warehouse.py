@@ -112,10 +112,14 @@ def _raise_if(problems: list[str]) -> None:
 
 
 def build_star(spark: SparkSession, clean: DataFrame, dims: dict[str, DataFrame], fee_codes=FEE_CODES,
-               facts=ALL_FACTS) -> Star:
-    """Map keys against ``dims``, stage the lines and validate the rules of ``facts``."""
+               facts=ALL_FACTS, carry=()) -> Star:
+    """Map keys against ``dims``, stage the lines and validate the rules of ``facts``.
+
+    ``carry`` names extra line columns kept on the fact rows (for example a load month).
+    """
     mapped = map_surrogate_keys(clean, dims["dim_customer"], dims["dim_product"], dims["dim_country"])
-    routed = RoutedLines(mapped, fee_codes, checks=_routing_checks(fee_codes, facts), bounds_from=clean)
+    routed = RoutedLines(mapped, fee_codes, checks=_routing_checks(fee_codes, facts), bounds_from=clean,
+                         carry=carry)
     problems = [f"{v} lines: {k}" for k, v in routed.check_totals().items() if v]
     _raise_if(problems)
     return Star(dims, routed)
