@@ -57,7 +57,8 @@ def _star(spark: SparkSession, folder: str, fact: str):
 
 def map_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every cleaned line with its dimension keys, date key and hour key (row count unchanged)."""
-    clean = I.clean_lines(spark, folder)
+    # three dimension aggregates and the mapping all read the lines: clean them once
+    clean = stage_parquet(I.clean_lines(spark, folder), "clean-lines")
     return mapped_lines(_map_keys(clean, D.dim_customer(clean), D.dim_product(clean), D.dim_country(clean)))
 
 
