@@ -37,7 +37,10 @@ def frequent_itemsets(basket_df: DataFrame, n_baskets: int, count: int, max_len:
     # FP-growth keeps itemsets with freq >= ceil(minSupport * N); half a basket below the
     # integer threshold keeps the ceiling exact despite floating point.
     support = (count - 0.5) / n_baskets
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(basket_df)
+    # the conditional trees are grown per item partition: use the cluster's parallelism,
+    # not the (possibly coalesced) partition count of the basket table
+    parts = basket_df.sparkSession.sparkContext.defaultParallelism
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0, numPartitions=parts).fit(basket_df)
     return model.freqItemsets.filter(F.size("items") <= max_len)
 
 

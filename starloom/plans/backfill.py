@@ -31,7 +31,7 @@ from starloom.operators.keys import with_dense_key
 from starloom.operators.profiling import delivery_month
 from starloom.plans.warehouse import _dimension_checks, _raise_if, build_star
 from starloom.rules import FEE_CODES, UNKNOWN_DESCRIPTION
-from starloom.schemas import DIMENSIONS, FACTS, TABLES
+from starloom.schemas import DIMENSIONS, FACTS
 from starloom.sources.tables import conform, read_stored, table_path
 from starloom.sources.workspace import stage, stage_parquet
 

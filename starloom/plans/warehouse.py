@@ -21,7 +21,7 @@ from starloom.operators.cleaning import clean_invoice_lines
 from starloom.operators.facts import RoutedLines, map_surrogate_keys
 from starloom.rules import FEE_CODES, TEXT_LIMITS, TOTAL_AMOUNT_PRECISION, UNIT_PRICE_PRECISION
 from starloom.schemas import DIMENSIONS, FACTS, TABLES
-from starloom.sources.tables import read_table, table_path, write_table
+from starloom.sources.tables import read_table, write_table
 from starloom.sources.workspace import stage, stage_parquet
 
 

@@ -19,7 +19,7 @@ from starloom.plans.warehouse import build_star, full_load, reload_facts as _rel
 from starloom.schemas import FACT_SALES
 from starloom.sources.layout import read_clustered, write_clustered
 from starloom.sources.tables import read_table, table_path, write_table
-from starloom.sources.workspace import new_run_dir, stage, stage_parquet
+from starloom.sources.workspace import new_run_dir, stage_parquet
 
 STORED = ("dw_customer", "dw_product", "dw_country", "dw_date")
 
