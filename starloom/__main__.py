@@ -29,12 +29,9 @@ LOADS = {"full-load": full_load, "incremental-load": incremental_load, "reload-f
 
 def _lines(spark: SparkSession, args) -> DataFrame:
     if args.csv:
-        from starloom.sources.csv_exports import read_invoice_csv
+        from starloom.sources.csv_exports import read_invoice_csv, with_source_order
 
-        from starloom.operators.keys import with_dense_key
-
-        # reading order across exports: by file name, then line within the file
-        return with_dense_key(read_invoice_csv(spark, args.input), ["src_file", "line_no"], "src_order")
+        return with_source_order(read_invoice_csv(spark, args.input))
     return invoice_lines(spark, args.input)
 
 

@@ -260,3 +260,16 @@ def append_new_members(spark: SparkSession, raw: DataFrame, warehouse: str, tabl
     _raise_if(_dimension_checks({table: new_rows}))
     write_table(new_rows, warehouse, table, mode="append")
     return read_table(spark, warehouse, table)
+
+
+def run_pipeline(spark: SparkSession, source: DataFrame, warehouse: str, keep_dimensions: bool = False,
+                 fee_codes=FEE_CODES) -> DataFrame:
+    """Extract, clean, build dimensions, map keys, route, validate and load, in one call.
+
+    By default the warehouse is rebuilt from ``source`` (``full_load``); with
+    ``keep_dimensions`` the stored dimensions are kept and only new members are inserted
+    before the facts are reloaded (``incremental_load``).
+    """
+    if keep_dimensions:
+        return incremental_load(spark, source, warehouse, fee_codes)
+    return full_load(spark, source, warehouse, fee_codes)

@@ -65,6 +65,33 @@ def conform(df: DataFrame, table) -> DataFrame:
 
 
 def write_table(df: DataFrame, warehouse: str, table, mode: str = "overwrite") -> None:
-    """Write (overwrite or append) a warehouse table in its declared shape."""
+    """Write (overwrite or append) a warehouse table in its declared shape; absent defaulted
+    columns get their defaults."""
     spec = _spec(table)
-    conform(df, spec).write.mode(mode).parquet(table_path(warehouse, spec.name))
+    conform(apply_defaults(df, spec), spec).write.mode(mode).parquet(table_path(warehouse, spec.name))
+
+
+# Declared defaults of columns a writer may leave out.
+COLUMN_DEFAULTS = {
+    "dim_product": {"is_physical": True},
+    "fact_sales": {"is_cancelled": False},
+    "fact_inventory_adjustments": {"unit_price": 0, "total_amount": 0},
+}
+
+
+def apply_defaults(df: DataFrame, table) -> DataFrame:
+    """Add the declared default for every defaulted column that ``df`` lacks.
+
+    Only an absent column gets its default; an explicit null stays null (and fails the
+    not-null check), as with a database column default.
+    """
+    spec = _spec(table)
+    types = {f.name: f.dataType for f in spec.schema.fields}
+    missing = {c: F.lit(v).cast(types[c]) for c, v in COLUMN_DEFAULTS.get(spec.name, {}).items() if c not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
+def init_warehouse(spark: SparkSession, warehouse: str, tables=None) -> None:
+    """Drop and recreate the warehouse tables, empty, with their declared schemas."""
+    for name in tables or TABLES:
+        empty_table(spark, name).write.mode("overwrite").parquet(table_path(warehouse, name))

@@ -80,3 +80,30 @@ def test_clustered_layout_has_disjoint_sorted_files(spark, tmp_path):
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
     assert spark.read.parquet(path).count() == 4000
     assert spark.read.parquet(path).filter(F.col("date_key") == 20100105).count() == 100
+
+
+def test_source_order_spans_files(spark, tmp_path):
+    from starloom.sources.csv_exports import with_source_order
+
+    folder = tmp_path / "two"
+    folder.mkdir()
+    head = ",".join(RAW_COLUMNS) + "\n"
+    (folder / "retail_2022_02_shop000.csv").write_text(head + "3,A,x,1,2/1/2022 9:00,1,,UK\n")
+    (folder / "retail_2022_01_shop000.csv").write_text(head + "1,A,x,1,1/1/2022 9:00,1,,UK\n2,B,y,1,1/1/2022 9:00,1,,UK\n")
+    rows = with_source_order(read_invoice_csv(spark, str(folder))).orderBy("src_order").collect()
+    assert [(r["src_order"], r["InvoiceNo"]) for r in rows] == [(1, "1"), (2, "2"), (3, "3")]
+
+
+def test_defaults_fill_only_absent_columns(spark, tmp_path):
+    from starloom.sources.tables import apply_defaults, init_warehouse, read_table
+
+    df = spark.createDataFrame([(1, "A", "X")], "product_key long, stock_code string, description string")
+    assert apply_defaults(df, "dim_product").first()["is_physical"] is True
+    explicit = spark.createDataFrame([(1, "A", "X", None)], "product_key long, stock_code string, description string, is_physical boolean")
+    assert apply_defaults(explicit, "dim_product").first()["is_physical"] is None
+    adj = spark.createDataFrame([(1, "I", 2, 20101203, 9, -1, "Lost")],
+                                "adj_key long, invoice_no string, product_key long, date_key int, time_key int, quantity int, adjustment_type string")
+    row = apply_defaults(adj, "fact_inventory_adjustments").first()
+    assert (float(row["unit_price"]), float(row["total_amount"])) == (0.0, 0.0)
+    init_warehouse(spark, str(tmp_path / "wh"))
+    assert read_table(spark, str(tmp_path / "wh"), "fact_sales").count() == 0
