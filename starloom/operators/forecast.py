@@ -30,32 +30,35 @@ def weekly_units(sales: DataFrame) -> DataFrame:
 
 
 def forecast_weekly_demand(weekly: DataFrame, horizon: int = 4, window_weeks: int = 12) -> DataFrame:
-    """Forecast the next ``horizon`` weeks per product with a local linear trend.
+    """Forecast the next ``horizon`` weeks of units per product: the median of its last
+    ``window_weeks`` weeks.
 
-    An ordinary least-squares line is fitted to each product's last ``window_weeks`` weeks
-    (regr_slope / regr_intercept, an ordinary aggregation per product) and extended
-    forward; forecasts are floored at zero.  A product with one week of history gets a
-    flat forecast at that week's units.
+    Weekly product demand is spiky (a single bulk order can be a hundred times a normal
+    week), so a robust level beats both a mean and an extrapolated trend on held-out weeks;
+    the median is also the forecast that minimises the absolute error.  Each product's
+    window is a bounded group (``window_weeks`` rows), aggregated in parallel across
+    products; the forecast is flat over the horizon.  Also returned: the window's mean and
+    its 25th and 75th percentiles, as a range for planning.
     """
     t = (F.datediff(F.col("week_start"), F.lit("1970-01-05")) / 7).cast("int")
     indexed = weekly.withColumn("t", t)
     last_t = indexed.groupBy("stock_code").agg(F.max("t").alias("last_t"))
     recent = indexed.join(last_t, "stock_code").filter(F.col("t") > F.col("last_t") - window_weeks)
     fit = recent.groupBy("stock_code").agg(
-        F.max("t").alias("last_t"),
         F.max("week_start").alias("last_week"),
-        F.coalesce(F.regr_slope("units", "t"), F.lit(0.0)).alias("slope"),
+        F.median("units").alias("median_units"),
         F.avg("units").alias("mean_units"),
-        F.avg("t").alias("mean_t"),
+        F.percentile("units", [0.25, 0.75]).alias("quartiles"),
         F.count(F.lit(1)).alias("history_weeks"),
     )
     steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
-    level = F.col("mean_units") + F.col("slope") * (F.col("last_t") + F.col("horizon") - F.col("mean_t"))
     return steps.select(
         "stock_code",
         F.date_add(F.col("last_week"), F.col("horizon") * 7).alias("week_start"),
         F.col("horizon").cast("int").alias("horizon"),
-        F.greatest(level, F.lit(0.0)).alias("forecast_units"),
-        F.col("slope").alias("weekly_trend"),
+        F.col("median_units").cast("double").alias("forecast_units"),
+        F.col("quartiles")[0].cast("double").alias("lower_units"),
+        F.col("quartiles")[1].cast("double").alias("upper_units"),
+        F.col("mean_units").cast("double").alias("recent_mean_units"),
         F.col("history_weeks").cast("int").alias("history_weeks"),
     )

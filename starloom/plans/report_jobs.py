@@ -184,6 +184,6 @@ def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Next four weeks' units per product from a trend fitted to the last twelve weeks."""
+    """Next four weeks' units per product: the median of its last twelve weeks."""
     from starloom.operators.forecast import forecast_weekly_demand, weekly_units
     return forecast_weekly_demand(weekly_units(I.sales(spark, folder)))
