@@ -192,3 +192,9 @@ def integrity_report(spark: SparkSession, folder: str, fail: bool = False) -> Da
 def warehouse_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     return integrity_report(spark, folder)
 
+
+
+def stored_dimension_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored customers and products whose country or description the lines now contradict."""
+    s = _stored(spark, folder)
+    return M.stored_dimension_drift(I.clean_lines(spark, folder), s["dw_customer"], s["dw_product"])

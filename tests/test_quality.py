@@ -93,3 +93,18 @@ def test_conform_types_reports_long_text_and_range(spark):
            Q.conform_types_violations(dims, facts).collect()}
     assert got == {("dw_product", "description", "1", "too long"), ("fact_sales", "unit_price", "1", "out of range"),
                    ("fact_sales", "total_amount", "2", "out of range")}
+
+
+def test_stored_dimension_drift(spark):
+    from starloom.operators.merge import stored_dimension_drift
+
+    rows = [GOOD, ("1002", "100A", "blue mug", "1", "12/4/2010 9:00", "1", "9", "France"),
+            ("1003", "100A", "blue mug", "1", "12/4/2010 9:00", "1", "9", "France")]
+    clean = clean_invoice_lines(_raw(spark, rows))
+    customers = spark.createDataFrame([(1, "17", "UK"), (2, "9", "France"), (3, "5", None)],
+                                      "customer_key long, customer_id string, country_name string")
+    products = spark.createDataFrame([(1, "100A", "RED MUG", True)],
+                                     "product_key long, stock_code string, description string, is_physical boolean")
+    got = {(r["dimension"], r["surrogate_key"], r["stored_value"], r["current_value"])
+           for r in stored_dimension_drift(clean, customers, products).collect()}
+    assert got == {("customer", 1, "UK", "United Kingdom"), ("product", 1, "RED MUG", "BLUE MUG")}
