@@ -130,6 +130,19 @@ def adjustment_columns() -> list[Column]:
     ]
 
 
+ROWS_PER_BUCKET_CONF = "starloom.rowsPerBucket"
+DEFAULT_ROWS_PER_BUCKET = 4_000_000
+
+
+def bucket_count(lines: DataFrame) -> int:
+    """Buckets for numbering ``lines``: at least the shuffle partitions, and few enough rows
+    per bucket (``starloom.rowsPerBucket``, default 4 million) for one task's sort."""
+    spark = lines.sparkSession
+    per = int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
+    rows = lines.count()
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // per), 1)
+
+
 class RoutedLines:
     """Key-mapped lines routed to the three facts, keyed and staged once for all of them.
 
@@ -152,8 +165,10 @@ class RoutedLines:
                  buckets: int | None = None, bounds_from: DataFrame | None = None, carry=()):
         spark = mapped.sparkSession
         routed = route_flags(mapped, physical=F.coalesce(F.col("is_physical"), F.lit(False)), fee_codes=fee_codes)
-        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        bounds = range_bounds(bounds_from if bounds_from is not None else mapped, "src_order", n)
+        source = bounds_from if bounds_from is not None else mapped
+        n = buckets or bucket_count(source)
+        # cut points within a quarter bucket of their target rank keep the buckets even
+        bounds = range_bounds(source, "src_order", n, relative_error=min(0.001, 0.25 / n))
         routed = routed.withColumn("_bucket", range_bucket(F.col("src_order"), bounds))
         self.checks = dict(checks or {})
         conditions = {"lines": F.lit(True), **{k: F.col(v) for k, v in self.FLAGS.items()}, **self.checks}

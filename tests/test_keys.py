@@ -65,3 +65,17 @@ def test_fact_keys_match_row_number_in_src_order(spark, data_dir):
         )
         assert diff.count() == 0, fact
     assert routed.input_lines == raw.count()
+
+
+def test_bucket_count_grows_with_rows(spark):
+    from starloom.operators.facts import ROWS_PER_BUCKET_CONF, bucket_count
+
+    df = spark.range(10_000)
+    old = spark.conf.get(ROWS_PER_BUCKET_CONF, None)
+    try:
+        spark.conf.set(ROWS_PER_BUCKET_CONF, "100")
+        assert bucket_count(df) == 100
+        spark.conf.set(ROWS_PER_BUCKET_CONF, "1000000")
+        assert bucket_count(df) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.unset(ROWS_PER_BUCKET_CONF) if old is None else spark.conf.set(ROWS_PER_BUCKET_CONF, old)
