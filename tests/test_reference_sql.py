@@ -19,10 +19,24 @@ def _duck(folder, sql):
     return con.execute(sql).fetchall()
 
 
+# The odd copy has fee lines without a price, which must fail a fee load (SQL cannot say so).
+MUST_FAIL = {("fact_invoice_fees", "odd"): "fee or adjustment line without unit_price"}
+FEE_WITHOUT_PRICE = "SELECT count(*) FROM routed WHERE in_fees AND unit_price IS NULL"
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", names())
 def test_job_matches_reference_sql(spark, data_dir, scale, name):
     folder = os.path.join(data_dir, scale)
+    if (name, scale) in MUST_FAIL:
+        from starloom.plans.reference_sql import reference_sql as _sql
+        from starloom.plans.warehouse import LoadValidationError
+
+        prefix = _sql(name)[: _sql(name).index(", dc AS")]
+        assert _duck(folder, prefix + FEE_WITHOUT_PRICE)[0][0] > 0
+        with pytest.raises(LoadValidationError, match=MUST_FAIL[(name, scale)]):
+            JOBS[name](spark, folder).collect()
+        return
     actual = JOBS[name](spark, folder).collect()
     expected = _duck(folder, reference_sql(name))
     ok, why = same_rows(actual, expected)
