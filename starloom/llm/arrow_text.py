@@ -77,29 +77,31 @@ def with_text_columns(
     docs: DataFrame,
     text: str,
     added: StructType,
-    compute: Callable[[pa.RecordBatch], list[pa.Array]],
+    compute: Callable[[pa.Array, pa.RecordBatch], list[pa.Array]],
     keep_text: bool = True,
 ) -> DataFrame:
-    """``docs`` with the columns of ``added``, computed by ``compute`` from batches of rows.
+    """``docs`` with the columns of ``added``, computed from the texts of a batch and its rows.
 
     Columns of the same names are replaced.  ``keep_text=False`` drops the text itself, which
     then need not travel back from the Python workers.
     """
     names = {field.name.lower() for field in added}
     kept = [c for c in docs.columns if c.lower() not in names]
-    work = "_text"
-    while work in kept:
-        work += "_"
-    returned = [c for c in kept if keep_text or c != text]
-    # the text is read under a name of its own, so that it can also be one of the kept columns
-    rows = docs.select(*[F.col(f"`{c}`") for c in returned], F.col(f"`{text}`").cast("string").alias(work))
-    schema = StructType([*rows.schema.fields[:-1], *added.fields])
+    source = text
+    if text not in kept or not keep_text:
+        kept = [c for c in kept if c != text]
+        while source in kept or source == text:
+            source = f"_{source}"
+        docs = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").alias(source))
+    else:
+        docs = docs.select(*[F.col(f"`{c}`") for c in kept])
+    schema = StructType([*[docs.schema[c] for c in kept], *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, work):
-            extra = compute(part.rename_columns([*part.schema.names[:-1], "text"]))
+        for part in slices(batches, source):
+            extra = compute(part.column(source), part)
             yield pa.RecordBatch.from_arrays(
-                [*part.columns[:-1], *extra], names=[*part.schema.names[:-1], *added.names]
+                [*[part.column(c) for c in kept], *extra], names=[*kept, *added.names]
             )
 
-    return rows.mapInArrow(run, schema)
+    return docs.mapInArrow(run, schema)

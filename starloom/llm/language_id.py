@@ -95,8 +95,8 @@ class LanguageProfiles:
     def identify(self, docs: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
         """``docs`` with ``lang_pred`` and ``score`` (0 to 1, higher: nearer)."""
 
-        def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-            found = [self.predict(value) for value in batch.column("text").to_pylist()]
+        def compute(texts: pa.Array, batch: pa.RecordBatch) -> list[pa.Array]:
+            found = [self.predict(value) for value in texts.to_pylist()]
             return [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
 
         added = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])

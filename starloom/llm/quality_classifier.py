@@ -58,9 +58,9 @@ def _metadata_bucket(name: str, value: object) -> int:
     return crc32(f"{name}={value}".encode())
 
 
-def sparse_rows(batch: pa.RecordBatch, metadata: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sparse_rows(texts: pa.Array, batch: pa.RecordBatch, metadata: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Entries of each document in a batch: indices, values, and how many each document has."""
-    texts = text_bytes(batch.column("text"))
+    texts = text_bytes(texts)
     meta = [batch.column(f"meta_{i}").to_pylist() for i in range(len(metadata))]
     indices, values, lengths = [], [], np.zeros(len(texts), np.int64)
     for row, text in enumerate(texts):
@@ -143,8 +143,8 @@ class QualityModel:
         """``docs`` with ``score``, the probability that a document is good."""
         machine, metadata = self.machine, self.metadata
 
-        def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-            logits = machine.logits(*sparse_rows(batch, metadata))
+        def compute(texts: pa.Array, batch: pa.RecordBatch) -> list[pa.Array]:
+            logits = machine.logits(*sparse_rows(texts, batch, metadata))
             return [pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30))), pa.float64())]
 
         rows = with_text_columns(
@@ -171,7 +171,7 @@ def fit_quality(
 
     def entries(batches):
         for part in slices(batches, "text"):
-            indices, values, lengths = sparse_rows(part, names)
+            indices, values, lengths = sparse_rows(part.column("text"), part, names)
             ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.decontamination import contamination, is_contaminated
 from starloom.llm.language_id import fit_profiles
+from starloom.llm.near_duplicates import group_near_duplicates
 from starloom.llm.quality_classifier import QualityModel, fit_quality
 from starloom.llm.tables import corpus_table, in_fold
 from starloom.llm.toxicity import ToxicityModel, fit_toxicity
@@ -70,3 +72,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.identify(docs.select("doc_id", "text"), keep_text=False).select(
         "doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "lang_pred", "score"
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat 13-word passages of benchmark items."""
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    found = contamination(docs, corpus_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        is_contaminated().alias("contaminated"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates that every document belongs to."""
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return group_near_duplicates(docs).select("doc_id", "class_id", "class_size", "is_first")

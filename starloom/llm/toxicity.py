@@ -73,8 +73,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
         """``docs`` with ``score``, the probability that a document is toxic."""
 
-        def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-            entries, per_sentence, per_document = sentence_entries(text_bytes(batch.column("text")))
+        def compute(texts: pa.Array, batch: pa.RecordBatch) -> list[pa.Array]:
+            entries, per_sentence, per_document = sentence_entries(text_bytes(texts))
             return [pa.array(noisy_or(self.logits(entries, per_sentence), per_document), pa.float64())]
 
         return with_text_columns(docs, text, StructType([StructField("score", DoubleType())]), compute, keep_text)
@@ -85,9 +85,9 @@ class ToxicityModel:
         Sentences are returned as scored: A-Z in lower case, other ASCII signs as spaces.
         """
 
-        def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        def compute(texts: pa.Array, batch: pa.RecordBatch) -> list[pa.Array]:
             out = []
-            for value in text_bytes(batch.column("text")):
+            for value in text_bytes(texts):
                 entries, per_sentence, _ = sentence_entries([value])
                 scores = 1 / (1 + np.exp(-np.clip(self.logits(entries, per_sentence), -30, 30)))
                 said = sentence_words(value)
