@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
+#: The folders that this process staged tables in, by the DataFrame that reads them.
+_STAGED: dict[int, tuple[weakref.ref, str]] = {}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder of this session, set to a new local folder only in local mode."""
@@ -59,6 +63,22 @@ def stage_parquet(df: DataFrame, label: str) -> DataFrame:
     Later passes then read only the columns they need, and a lost executor re-reads the
     table instead of recomputing the plan that made it.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    staged = spark.read.schema(df.schema).parquet(path)
+    _STAGED[id(staged)] = (weakref.ref(staged, lambda _, key=id(staged): _STAGED.pop(key, None)), path)
+    return staged
+
+
+def discard(staged: DataFrame) -> None:
+    """Delete the files behind a DataFrame that ``stage_parquet`` returned in this process.
+
+    Nothing that is still to be computed may read them.  Any other DataFrame is left alone.
+    """
+    found = _STAGED.pop(id(staged), None)
+    if found is None or found[0]() is not staged:
+        return
+    spark = staged.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(found[1])
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
