@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import contamination, is_contaminated
+from starloom.llm.fingerprints import edit_study
 from starloom.llm.language_id import fit_profiles
+from starloom.llm.mixing import mix_to_targets
 from starloom.llm.near_duplicates import group_near_duplicates
 from starloom.llm.quality_classifier import QualityModel, fit_quality
 from starloom.llm.tables import corpus_table, in_fold
@@ -16,6 +18,9 @@ from starloom.llm.url_filter import filter_urls
 #: Scores from which a document counts as good, and as toxic.
 LEAST_QUALITY, LEAST_TOXICITY = 0.7, 0.3
 
+#: Target shares of all tokens by language.
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+
 #: A blocked top-level domain and host path, each with an exception below or beside it.
 URL_RULES = [
     ("block", "net/"),
@@ -89,3 +94,15 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates that every document belongs to."""
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
     return group_near_duplicates(docs).select("doc_id", "class_id", "class_size", "is_first")
+
+
+def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how near they are."""
+    return edit_study(corpus_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to read every document for the languages to reach their target weights."""
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    labelled = docs.withColumnRenamed("lang", "domain")
+    return mix_to_targets(docs.select("doc_id", "text"), labelled, LANGUAGE_WEIGHTS, keep_text=False)
