@@ -199,3 +199,9 @@ def contamination(
 def is_contaminated(words_a_hit: int = 20) -> Column:
     """Whether matches cover at least one word in every ``words_a_hit`` of a document."""
     return (F.col("n_hit") > 0) & (F.col("n_hit") * words_a_hit >= F.col("n_words"))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without those that ``is_contaminated`` tells, by their keys."""
+    found = contamination(docs, items, key, text).where(is_contaminated()).select(F.col(f"`{key}`").alias("_found")).distinct()
+    return docs.join(found, docs[key].eqNullSafe(found["_found"]), "left_anti")

@@ -139,8 +139,8 @@ class QualityModel:
     machine: FactorisationMachine
     metadata: tuple[str, ...] = ()
 
-    def score(self, docs: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
-        """``docs`` with ``score``, the probability that a document is good."""
+    def score(self, docs: DataFrame, text: str = "text", name: str = "score", keep_text: bool = True) -> DataFrame:
+        """``docs`` with a column ``name``, the probability that a document is good."""
         machine, metadata = self.machine, self.metadata
 
         def compute(texts: pa.Array, batch: pa.RecordBatch) -> list[pa.Array]:
@@ -148,7 +148,7 @@ class QualityModel:
             return [pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30))), pa.float64())]
 
         rows = with_text_columns(
-            _with_metadata(docs, metadata), text, StructType([StructField("score", DoubleType())]), compute, keep_text
+            _with_metadata(docs, metadata), text, StructType([StructField(name, DoubleType())]), compute, keep_text
         )
         return rows.drop(*[f"meta_{i}" for i in range(len(metadata))])
 

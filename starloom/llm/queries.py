@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from starloom.llm.decontamination import contamination, is_contaminated
 from starloom.llm.fingerprints import edit_study
 from starloom.llm.language_id import fit_profiles
+from starloom.llm.language_model import score_texts
 from starloom.llm.mixing import mix_to_targets
 from starloom.llm.near_duplicates import group_near_duplicates
+from starloom.llm.page_text import extract_text
 from starloom.llm.quality_classifier import QualityModel, fit_quality
 from starloom.llm.tables import corpus_table, in_fold
 from starloom.llm.toxicity import ToxicityModel, fit_toxicity
@@ -106,3 +108,15 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text", "lang")
     labelled = docs.withColumnRenamed("lang", "domain")
     return mix_to_targets(docs.select("doc_id", "text"), labelled, LANGUAGE_WEIGHTS, keep_text=False)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    found = extract_text(corpus_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under word frequencies and under the language model."""
+    docs = corpus_table(spark, folder, "documents")
+    return score_texts(docs.select("doc_id", in_fold("doc_id", 7, 2).alias("held_out"), "text"))

@@ -70,14 +70,14 @@ class ToxicityModel:
         at = np.searchsorted(self.known, entries).clip(max=len(self.known) - 1)
         return self.bias + segment_sums(np.where(self.known[at] == entries, self.weights[at], 0.0).sum(axis=1), per_sentence)
 
-    def score(self, docs: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
-        """``docs`` with ``score``, the probability that a document is toxic."""
+    def score(self, docs: DataFrame, text: str = "text", name: str = "score", keep_text: bool = True) -> DataFrame:
+        """``docs`` with a column ``name``, the probability that a document is toxic."""
 
         def compute(texts: pa.Array, batch: pa.RecordBatch) -> list[pa.Array]:
             entries, per_sentence, per_document = sentence_entries(text_bytes(texts))
             return [pa.array(noisy_or(self.logits(entries, per_sentence), per_document), pa.float64())]
 
-        return with_text_columns(docs, text, StructType([StructField("score", DoubleType())]), compute, keep_text)
+        return with_text_columns(docs, text, StructType([StructField(name, DoubleType())]), compute, keep_text)
 
     def locate(self, docs: DataFrame, text: str = "text", least: float = 0.3) -> DataFrame:
         """``docs`` with ``toxic_sentences``: the sentences that score at least ``least`` alone.
