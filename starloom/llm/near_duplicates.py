@@ -7,11 +7,13 @@ kept.  Two signatures agree in a coordinate with the probability of the document
 Jaccard similarity.  Time is thrown in slabs until every coordinate is filled, which takes few
 darts whatever the length of a text.
 
-Documents whose signatures agree in a whole band meet in a bucket.  Members of a bucket are
-compared with one of them, then, where a bucket still holds documents of several groups, with
-a few more, and at last all that are still apart with each other.  Each comparison is exact,
-and only documents that are still in different groups are compared, so a bucket of thousands
-of near copies costs little and no link between different texts is lost.
+Documents whose signatures agree in a whole band meet in a bucket.  Its members are first
+compared with the one that meets most others, which for edited copies is the text they come
+from, and linked documents form groups.  Only buckets that still hold several groups need more:
+small ones compare their members pair by pair, large ones block by block, where shared shingles
+are counted for a whole block at once.  Pairs are compared exactly, after short sketches of the
+signatures have ruled out the clearly different ones, so no link between different texts is
+lost, and a bucket of thousands of near copies never becomes a table of all its pairs.
 
 Shingles are ``WORDS_A_SHINGLE`` consecutive words (A-Z in lower case, ASCII signs left out);
 a shorter text is one shingle.  Equal texts are copies even without a word, null counts as an
@@ -20,7 +22,7 @@ empty text, repeated rows are copies of one another, and no rows give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from math import exp
 
@@ -39,6 +41,12 @@ SIMILARITY = 0.8
 #: A pair at the similarity bound shares no band with a chance of 7 in 100,000.
 BANDS, ROWS_A_BAND = 24, 5
 
+#: Sketches that agree in a smaller share of coordinates stand for pairs below the similarity
+#: bound; at the bound itself this share is missed with a chance of about 1 in 10 million.
+LEAST_SKETCH = 0.6
+#: Members of a bucket up to which they are compared pair by pair, and members of a block above.
+SMALL_BUCKET, BLOCK = 24, 1000
+
 _STEP, _MIX_1, _MIX_2 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 #: Slabs of time: the first ones are short, so long texts stop early; the last length repeats.
 _FIRST_SLAB, _LONGEST_SLAB = 0.25, 256.0
@@ -132,56 +140,109 @@ def band_hashes(found: np.ndarray, bands: int) -> np.ndarray:
 def _sign(texts: pa.Array, batch: pa.RecordBatch) -> list[pa.Array]:
     texts = text_bytes(texts)
     hashes, owner = shingles(texts)
-    bands = band_hashes(signatures(hashes, owner, len(texts), BANDS * ROWS_A_BAND), BANDS)
+    found = signatures(hashes, owner, len(texts), BANDS * ROWS_A_BAND)
     # texts without a word have copies only
     sizes = np.where(np.bincount(owner, minlength=len(texts)) > 0, BANDS, 0)
     ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
     digests = pa.array([blake2b(text, digest_size=16).digest() for text in texts], pa.binary())
-    return [digests, pa.ListArray.from_arrays(ends, pa.array(bands[sizes > 0].ravel(), pa.int64()))]
+    sketches = pa.array([row.tobytes() for row in (found & np.uint64(255)).astype(np.uint8)], pa.binary())
+    return [digests, sketches, pa.ListArray.from_arrays(ends, pa.array(band_hashes(found, BANDS)[sizes > 0].ravel(), pa.int64()))]
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The (src, dst) pairs whose texts have a Jaccard similarity of ``least`` or more."""
-    both = pairs.join(texts.toDF("src", "src_text"), "src").join(texts.toDF("dst", "dst_text"), "dst")
+def _compare_pairs(pairs: DataFrame, values: DataFrame, accept: Callable[[list, list], np.ndarray]) -> DataFrame:
+    """The (src, dst) pairs whose values in ``values`` (node, value) are accepted."""
+    both = pairs.join(values.toDF("src", "one"), "src").join(values.toDF("dst", "two"), "dst").select("src", "dst", "one", "two")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for a, b in zip(batch.column("src_text").to_pylist(), batch.column("dst_text").to_pylist()):
-                one, two = (np.unique(shingles([text.encode()])[0]) for text in (a, b))
-                common = len(np.intersect1d(one, two, assume_unique=True))
-                kept.append(common >= least * (len(one) + len(two) - common))
+            kept = accept(batch.column("one").to_pylist(), batch.column("two").to_pylist()) if len(batch) else []
             yield batch.select(["src", "dst"]).filter(pa.array(kept, pa.bool_()))
 
-    return both.select("src", "dst", "src_text", "dst_text").mapInArrow(compare, "src bigint, dst bigint")
+    return both.mapInArrow(compare, "src bigint, dst bigint")
+
+
+def _sketches_agree(one: list[bytes], two: list[bytes]) -> np.ndarray:
+    a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1) for x in (one, two))
+    return (a == b).mean(axis=1) >= LEAST_SKETCH
+
+
+def similar_pairs(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The (src, dst) pairs whose texts have a Jaccard similarity of ``least`` or more."""
+
+    def similar(one: list[str], two: list[str]) -> list[bool]:
+        kept = []
+        for texts in zip(one, two):
+            a, b = (np.unique(shingles([text.encode()])[0]) for text in texts)
+            common = len(np.intersect1d(a, b, assume_unique=True))
+            kept.append(common >= least * (len(a) + len(b) - common))
+        return kept
+
+    return _compare_pairs(_compare_pairs(pairs, sketches, _sketches_agree), texts, similar)
+
+
+def block_links(texts: list[bytes], nodes: np.ndarray, groups: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """For each text outside the largest group: a link to every other group that has a similar text."""
+    hashes, owner = shingles(texts)
+    # each shingle of a text once, ordered by shingle, so equal ones of all texts stand together
+    order = np.lexsort((owner, hashes))
+    hashes, owner = hashes[order], owner[order]
+    once = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])])
+    hashes, owner = hashes[once], owner[once]
+    first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    ends = np.append(first[1:], len(hashes))
+    number = np.repeat(np.arange(len(first)), ends - first)
+    sizes = np.bincount(owner, minlength=len(texts))
+    by_text = np.split(number[np.argsort(owner, kind="stable")], np.cumsum(sizes)[:-1])
+    names, held = np.unique(groups, return_counts=True)
+    links = []
+    for at in np.flatnonzero(groups != names[np.argmax(held)]):
+        own = by_text[at]
+        common = np.bincount(np.concatenate([owner[first[x] : ends[x]] for x in own]), minlength=len(texts))
+        near = np.flatnonzero((common >= least * (sizes + sizes[at] - common)) & (groups != groups[at]))
+        for other in near[np.unique(groups[near], return_index=True)[1]]:
+            links.append((int(nodes[at]), int(nodes[other])))
+    return links
+
+
+def _large_bucket_links(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between the groups in buckets (bucket, node, component, members) of any size.
+
+    The members are dealt to blocks by hash, and every two blocks of a bucket meet in one task.
+    """
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    met = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("met")
+    dealt = members.select("bucket", "node", "component", own.alias("own"), met)
+    dealt = dealt.select("bucket", "node", "component", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"))
+
+    def link(table: pa.Table) -> pa.Table:
+        found = block_links(
+            text_bytes(table.column("text")), table.column("node").to_numpy(), table.column("component").to_numpy(), least
+        )
+        return pa.table({name: pa.array([pair[i] for pair in found], pa.int64()) for i, name in enumerate(("src", "dst"))})
+
+    return dealt.join(texts, "node").groupBy("bucket", "low", "high").applyInArrow(link, "src bigint, dst bigint")
 
 
-def _group_nodes(buckets: DataFrame, texts: DataFrame, least: float) -> DataFrame | None:
+def _group_nodes(buckets: DataFrame, sketches: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """(node, component) of the nodes that have a link, from buckets (bucket, node, members)."""
-    links, groups = None, None
-    # compared with the first member, with some eight chosen by hash, and with every member
-    chosen = F.pmod(F.xxhash64("node", "bucket"), F.greatest(F.col("members") / 8, F.lit(1)).cast("bigint")) == 0
-    for hubs in ("first", "some", "all"):
-        members = buckets
-        if groups is not None:
-            members = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        else:
-            members = buckets.withColumn("component", F.col("node"))
-        spread = members.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("first")
-        ).where("low <> high").select("bucket", "first")
-        if groups is not None and spread.isEmpty():
-            break
-        members = members.join(spread, "bucket")
-        hub = {"first": F.col("node") == F.col("first"), "some": chosen, "all": F.lit(True)}[hubs]
-        centres = members.where(hub).select("bucket", F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-        pairs = members.join(centres, "bucket").where("component <> hub_component")
-        pairs = pairs.select(F.greatest("node", "hub").alias("src"), F.least("node", "hub").alias("dst")).distinct()
-        found = stage_parquet(similar_pairs(pairs, texts, least), "similar-pairs")
-        links = found if links is None else links.union(found)
-        if hubs == "first" or not found.isEmpty():
-            groups = stage_parquet(connected_components(links), "near-groups")
-    return groups
+    # the member that meets most others; equals are told apart by their hash
+    met = buckets.groupBy("node").agg((F.sum("members") * (1 << 20) + F.pmod(F.xxhash64("node"), F.lit(1 << 20))).alias("met"))
+    hubs = buckets.join(met, "node").groupBy("bucket").agg(F.max_by("node", "met").alias("hub"))
+    pairs = buckets.join(hubs, "bucket").where("node <> hub").select(F.col("node").alias("src"), F.col("hub").alias("dst"))
+    links = stage_parquet(similar_pairs(pairs.distinct(), sketches, texts, least), "similar-pairs")
+    groups = stage_parquet(connected_components(links), "near-groups")
+
+    members = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    spread = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    members = stage_parquet(members.join(spread.select("bucket"), "bucket"), "open-buckets")
+    small = members.where(F.col("members") <= SMALL_BUCKET)
+    other = small.select("bucket", F.col("node").alias("dst"), F.col("component").alias("other"))
+    pairs = small.withColumnRenamed("node", "src").join(other, "bucket").where("src < dst and component <> other")
+    more = similar_pairs(pairs.select("src", "dst").distinct(), sketches, texts, least)
+    more = more.union(_large_bucket_links(members.where(F.col("members") > SMALL_BUCKET), texts, least))
+    more = stage_parquet(more, "similar-pairs")
+    return groups if more.isEmpty() else stage_parquet(connected_components(links.union(more)), "near-groups")
 
 
 def group_near_duplicates(
@@ -196,7 +257,7 @@ def group_near_duplicates(
     if least < SIMILARITY:
         raise ValueError(f"the bands find pairs from a similarity of {SIMILARITY} on")
     columns = [c for c in docs.columns if c.lower() not in ("class_id", "class_size", "is_first")]
-    added = StructType([StructField("_digest", BinaryType()), StructField("_bands", ArrayType(LongType()))])
+    added = StructType([StructField("_digest", BinaryType()), StructField("_sketch", BinaryType()), StructField("_bands", ArrayType(LongType()))])
     signed = with_text_columns(docs.select(*[F.col(f"`{c}`") for c in columns]), text, added, _sign)
     # the number is fixed once the table is written
     signed = stage_parquet(signed.withColumn("_row", F.monotonically_increasing_id()), "signed-documents")
@@ -213,7 +274,9 @@ def group_near_duplicates(
     wanted = buckets.select("node").distinct()
     texts = signed.select(F.col("_row").alias("node"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
     texts = stage_parquet(texts.join(wanted, "node", "left_semi"), "candidate-texts")
-    groups = _group_nodes(buckets, texts, least)
+    sketches = stage_parquet(signed.select(F.col("_row").alias("node"), "_sketch").join(wanted, "node", "left_semi"), "sketches")
+    groups = _group_nodes(buckets, sketches, texts, least)
+    discard(sketches)
     discard(texts)
     discard(buckets)
 
@@ -224,7 +287,7 @@ def group_near_duplicates(
     found = members.join(sizes.join(names, "_class"), "_class").select(
         "_row", "class_id", "class_size", (F.col("_row") == F.col("_class")).alias("is_first")
     )
-    return signed.drop("_digest", "_bands").join(found, "_row").drop("_row")
+    return signed.drop("_digest", "_sketch", "_bands").join(found, "_row").drop("_row")
 
 
 def keep_first_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
