@@ -1,18 +1,16 @@
 """Market-basket analysis: frequent product pairs and bundles of products bought together.
 
-Pairs come from Spark ML's FP-growth, which first keeps only frequent items and then
-grows conditional trees per item partition.  It never emits every pair of a basket: an
-item below the support threshold cannot be part of a frequent pair, so rare items drop
-out before any pair is formed.
+Products below the support threshold cannot be part of a frequent pair, so they are left out
+before any pair is formed.  The pairs of a basket are then counted with partial aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.workspace import stage
+from starloom.operators.components import connected_components
+from starloom.sources.workspace import stage_parquet
 
 
 def baskets(sales: DataFrame) -> DataFrame:
@@ -30,30 +28,20 @@ def min_count(n_baskets: int, min_share: float, floor: int = 2) -> int:
     return max(floor, int(need))
 
 
-def frequent_itemsets(basket_df: DataFrame, n_baskets: int, count: int, max_len: int = 2) -> DataFrame:
-    """Itemsets of at most ``max_len`` items in at least ``count`` baskets (items, freq)."""
-    if n_baskets == 0:
-        return basket_df.sparkSession.createDataFrame([], "items array<string>, freq bigint")
-    # FP-growth keeps itemsets with freq >= ceil(minSupport * N); half a basket below the
-    # integer threshold keeps the ceiling exact despite floating point.
-    support = (count - 0.5) / n_baskets
-    # the conditional trees are grown per item partition: use the cluster's parallelism,
-    # not the (possibly coalesced) partition count of the basket table
-    parts = basket_df.sparkSession.sparkContext.defaultParallelism
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0, numPartitions=parts).fit(basket_df)
-    return model.freqItemsets.filter(F.size("items") <= max_len)
-
-
 def pair_counts(sales: DataFrame, min_share: float, floor: int = 2) -> tuple[DataFrame, DataFrame, int]:
     """(pairs (item_a < item_b, pair_baskets), item counts (item, n), N)."""
-    b = stage(baskets(sales))
+    b = stage_parquet(baskets(sales), "baskets")
     n = b.count()
-    sets = stage(frequent_itemsets(b, n, min_count(n, min_share, floor)))
-    singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("n"))
-    pairs = sets.filter(F.size("items") == 2).select(
-        F.sort_array("items").alias("items"), F.col("freq").alias("pair_baskets")
-    ).select(F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"), "pair_baskets")
-    return pairs, singles, n
+    count = min_count(n, min_share, floor)
+    singles = b.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    singles = stage_parquet(singles.filter(F.col("n") >= count), "frequent-products")
+    # a pair is no more frequent than its products, so pairs are formed from frequent ones only
+    kept = b.select("invoice_no", F.explode("items").alias("item")).join(singles.select("item"), "item")
+    kept = kept.groupBy("invoice_no").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    firsts = kept.select("items", F.posexplode("items").alias("place", "item_a"))
+    pairs = firsts.select("item_a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("item_b"))
+    pairs = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("pair_baskets"))
+    return pairs.filter(F.col("pair_baskets") >= count), singles, n
 
 
 def frequent_product_pairs(sales: DataFrame, min_share: float = 0.005, floor: int = 2) -> DataFrame:
@@ -73,34 +61,6 @@ def frequent_product_pairs(sales: DataFrame, min_share: float = 0.005, floor: in
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component) where component is the smallest node label in its component.
-
-    Minimum-label propagation: each round every node takes the smallest label among itself
-    and its neighbours, and the loop stops when no label changes, after at most the graph's
-    diameter plus one rounds.  Every round is a join and an aggregation; the labels are
-    staged each round so lineage stays one round deep.
-    """
-    both = edges.select(F.col("src"), F.col("dst")).unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
-    both = stage(both.distinct())
-    labels = stage(both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("component")
-        )
-        nxt = labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component"))
-        nxt = stage(nxt)
-        changed = nxt.join(labels.withColumnRenamed("component", "old"), "node").filter(
-            F.col("component") != F.col("old")
-        ).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
-    return labels
-
-
 def product_bundle_components(sales: DataFrame, min_share: float = 0.002, floor: int = 2) -> DataFrame:
     """Products grouped into connected components of the frequently-bought-together graph."""
     pairs, _, _ = pair_counts(sales, min_share, floor)

@@ -10,6 +10,7 @@ import pytest
 from compare import same_rows
 from starloom.operators import approximate as A
 from starloom.operators import baskets as B
+from starloom.operators.components import connected_components
 from starloom.operators import dimensions as D
 from starloom.operators import profiling as P
 from starloom.operators import reports as R
@@ -142,9 +143,17 @@ def test_frequent_pairs_and_bundles(lines):
 
 
 def test_connected_components_on_a_chain(spark):
-    edges = spark.createDataFrame([(f"n{i:02d}", f"n{i + 1:02d}") for i in range(12)] + [("x", "y")], "src string, dst string")
-    got = {r["node"]: r["component"] for r in B.connected_components(edges).collect()}
-    assert set(got.values()) == {"n00", "x"} and got["n12"] == "n00" and got["y"] == "x"
+    links = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(150)] + [("x", "y"), ("x", "x"), ("z", "z")]
+    edges = spark.createDataFrame(links, "src string, dst string")
+    got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
+    assert set(got.values()) == {"n000", "x", "z"} and got["n150"] == "n000" and got["y"] == "x"
+
+
+def test_pairs_of_products_always_bought_together(spark):
+    rows = [(f"i{i}", f"p{j:02d}", False) for i in range(4) for j in range(25)]
+    sales = spark.createDataFrame(rows, "invoice_no string, stock_code string, is_cancelled boolean")
+    pairs = B.frequent_product_pairs(sales).collect()
+    assert len(pairs) == 25 * 24 // 2 and {r["pair_baskets"] for r in pairs} == {4}
 
 
 def test_approximate_reports_within_bounds(lines):
