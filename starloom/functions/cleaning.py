@@ -38,9 +38,9 @@ def parse_quantity(col: Column) -> Column:
     return col.try_cast("int")
 
 
-def parse_price(col: Column) -> Column:
-    """Exact decimal unit price, null when absent or not a number."""
-    return col.try_cast("decimal(18,6)")
+def parse_price(col: Column, digits: int = 18) -> Column:
+    """Exact decimal unit price, null when absent, not a number or longer than ``digits``."""
+    return col.try_cast(f"decimal({digits},6)")
 
 
 def date_parts(col: Column) -> Column:

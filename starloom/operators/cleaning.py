@@ -26,7 +26,9 @@ def clean_invoice_lines(raw: DataFrame, strict: bool = True, keep=(), tokens=NUL
     '-1' for guests) and total_amount (exact quantity x price).
 
     With ``strict`` an unparseable InvoiceDate or a non-numeric CustomerID fails the job
-    when the column is computed; otherwise they come out as null for validation.
+    when the column is computed; otherwise they come out as null for validation, prices keep
+    up to 22 digits before the point for range checks, and ``unreadable_price`` marks lines
+    with a price that is no number.
     ``keep`` names extra raw columns to carry along (for example ``src_file``).
     """
     # Each step is its own projection so that values read by several expressions (the
@@ -39,11 +41,12 @@ def clean_invoice_lines(raw: DataFrame, strict: bool = True, keep=(), tokens=NUL
         C.normalize_description(F.col("Description")).alias("description"),
         C.parse_quantity(F.col("Quantity")).alias("quantity"),
         C.invoice_ts_from_parts(F.col("InvoiceDate"), F.col("_date_parts")).alias("invoice_ts"),
-        C.parse_price(F.col("UnitPrice")).alias("unit_price"),
+        C.parse_price(F.col("UnitPrice"), 18 if strict else 28).alias("unit_price"),
         C.normalize_customer_id(F.col("CustomerID")).alias("customer_id"),
         C.normalize_code(F.col("Country")).alias("country"),
         *[F.col(c) for c in keep],
         *([F.col("InvoiceDate").alias("_raw_date"), F.col("CustomerID").alias("_raw_customer")] if strict else []),
+        F.col("UnitPrice").isNotNull().alias("_has_price"),
     )
     ts, customer = F.col("invoice_ts"), F.col("customer_id")
     if strict:
@@ -62,5 +65,6 @@ def clean_invoice_lines(raw: DataFrame, strict: bool = True, keep=(), tokens=NUL
         "src_order", "invoice_no", "stock_code", "description", "quantity",
         ts.alias("invoice_ts"), "unit_price", customer.alias("customer_id"), "country",
         C.line_total(F.col("quantity"), F.col("unit_price")).alias("total_amount"),
+        *([] if strict else [(F.col("_has_price") & F.col("unit_price").isNull()).alias("unreadable_price")]),
         *[F.col(c) for c in keep],
     )

@@ -419,3 +419,20 @@ def unrouted_lines_report(routed: DataFrame) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("quantity"),
         F.min("src_order").alias("first_src_order"),
     )
+
+
+def warehouse_revenue_by_country_month(fact_sales: DataFrame, dim_date: DataFrame, dim_country: DataFrame) -> DataFrame:
+    """Net revenue and sales lines per country and calendar month of a stored sales fact.
+
+    Sales whose day or country is no longer stored count in groups with nulls.  The fact is
+    summed by key before the lookups, so the joins see one row for each country and day.
+    """
+    days = fact_sales.groupBy("country_key", "date_key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount")
+    )
+    named = days.join(dim_date.select("date_key", "year", "month"), "date_key", "left").join(
+        dim_country.select("country_key", "country_name"), "country_key", "left"
+    )
+    return named.groupBy("country_name", "year", "month").agg(
+        F.sum("n").alias("sales_lines"), F.sum("amount").cast("decimal(22,2)").alias("net_revenue")
+    )

@@ -32,11 +32,10 @@ from starloom.operators.profiling import delivery_month
 from starloom.plans.warehouse import _dimension_checks, _raise_if, build_star
 from starloom.rules import FEE_CODES, UNKNOWN_DESCRIPTION
 from starloom.schemas import DIMENSIONS, FACTS
-from starloom.sources.tables import conform, read_stored, table_path
+from starloom.sources.tables import LOAD_MONTH as MONTH, conform, read_stored, table_path
 from starloom.sources.workspace import stage, stage_parquet
 
 PROGRESS = "_load_progress"
-MONTH = "load_month"
 PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("file_month", T.DateType()),

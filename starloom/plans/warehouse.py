@@ -59,6 +59,7 @@ def _routing_checks(fee_codes, facts=ALL_FACTS) -> dict:
     too_big_price = K.try_money(price, UNIT_PRICE_PRECISION).isNull() & price.isNotNull()
     return {
         "unparseable InvoiceDate": F.col("invoice_ts").isNull(),
+        "UnitPrice is not a number": F.col("unreadable_price"),
         "CustomerID is not a number": F.col("customer_id").isNull(),
         "routed line without invoice_no": routed & F.col("invoice_no").isNull(),
         "routed line without quantity": routed & qty.isNull(),
@@ -170,15 +171,12 @@ def full_load(spark: SparkSession, raw: DataFrame, warehouse: str, fee_codes=FEE
 def reload_facts(spark: SparkSession, raw: DataFrame, warehouse: str, fee_codes=FEE_CODES) -> DataFrame:
     """Replace the three facts with a new load of ``raw`` (keys restart at 1); dimensions untouched.
 
+    Lines look up the stored keys, as ``incremental_load`` does; a line whose customer, product
+    or country is not stored fails the load before any fact is emptied.
     Returns (table_name, rows_loaded, amount_total).
     """
     clean = stage_parquet(clean_invoice_lines(raw, strict=False), "clean-lines")
-    dims = {
-        "dim_country": D.dim_country(clean),
-        "dim_customer": D.dim_customer(clean),
-        "dim_product": D.dim_product(clean, fee_codes=fee_codes),
-    }
-    star = build_star(spark, clean, dims, fee_codes)
+    star = build_star(spark, clean, _stored_dims(spark, warehouse), fee_codes)
     report = []
     for spec in FACTS:
         rows, amount = _observed_write(star.facts[spec.name], warehouse, spec.name, "overwrite", True)

@@ -82,8 +82,10 @@ def full_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reload_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Truncate and reload the three facts of a warehouse; returns rows loaded and totals."""
-    return _reload(spark, I.invoice_lines(spark, folder), new_run_dir(spark, "reload"))
+    """Load a warehouse, then truncate and reload its three facts; returns rows loaded and totals."""
+    warehouse, lines = new_run_dir(spark, "reload"), I.invoice_lines(spark, folder)
+    full_load(spark, lines, warehouse)
+    return _reload(spark, lines, warehouse)
 
 
 def monthly_backfill_with_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,3 +200,9 @@ def stored_dimension_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Stored customers and products whose country or description the lines now contradict."""
     s = _stored(spark, folder)
     return M.stored_dimension_drift(I.clean_lines(spark, folder), s["dw_customer"], s["dw_product"])
+
+
+def warehouse_revenue_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue and sales lines per country and month, read from the stored sales fact."""
+    from starloom.operators.reports import warehouse_revenue_by_country_month as revenue
+    return revenue(*(I.stored_dimension(spark, folder, name) for name in ("dw_fact_sales", "dw_date", "dw_country")))

@@ -14,6 +14,11 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+#: Every stored table is partitioned by the delivery month its rows were loaded for; loads that
+#: are not bound to a month write the partition of the null month.
+LOAD_MONTH = "load_month"
+
+
 def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse}/{name}"
 
@@ -35,7 +40,7 @@ def read_table(spark: SparkSession, warehouse: str, table, missing_ok: bool = Fa
     spec = _spec(table)
     path = table_path(warehouse, spec.name)
     try:
-        return spark.read.schema(spec.schema).parquet(path)
+        return spark.read.schema(spec.schema).parquet(path).select(*spec.schema.names)
     except AnalysisException as err:
         if missing_ok and _is_missing_path(err):
             return empty_table(spark, spec)
@@ -68,7 +73,9 @@ def write_table(df: DataFrame, warehouse: str, table, mode: str = "overwrite") -
     """Write (overwrite or append) a warehouse table in its declared shape; absent defaulted
     columns get their defaults."""
     spec = _spec(table)
-    conform(apply_defaults(df, spec), spec).write.mode(mode).parquet(table_path(warehouse, spec.name))
+    rows = conform(apply_defaults(df, spec), spec).withColumn(LOAD_MONTH, F.lit(None).cast("date"))
+    rows.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(LOAD_MONTH).parquet(
+        table_path(warehouse, spec.name))
 
 
 # Declared defaults of columns a writer may leave out.
@@ -94,4 +101,4 @@ def apply_defaults(df: DataFrame, table) -> DataFrame:
 def init_warehouse(spark: SparkSession, warehouse: str, tables=None) -> None:
     """Drop and recreate the warehouse tables, empty, with their declared schemas."""
     for name in tables or TABLES:
-        empty_table(spark, name).write.mode("overwrite").parquet(table_path(warehouse, name))
+        write_table(empty_table(spark, name), warehouse, name)

@@ -14,7 +14,7 @@ JOBS = {n: getattr(report_jobs, n, None) or getattr(warehouse_jobs, n) for n in
 
 def _duck(folder, sql):
     con = duckdb.connect()
-    for name in ("invoice_lines", "dw_customer", "dw_product", "dw_country", "dw_date"):
+    for name in ("invoice_lines", "dw_customer", "dw_product", "dw_country", "dw_date", "dw_fact_sales"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con.execute(sql).fetchall()
 
