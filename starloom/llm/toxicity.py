@@ -13,6 +13,7 @@ text never influence a score.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -24,6 +25,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, St
 
 from starloom.llm.arrow_text import SENTENCES, crc_array, segment_sums, slices, text_bytes, with_text_columns
 from starloom.llm.tables import bounded_share
+from starloom.sources.workspace import discard, stage_parquet
 
 #: Most labelled documents that a scorer is fitted on; scoring always covers every document.
 MAX_LABELLED = 6_000
@@ -98,30 +100,34 @@ class ToxicityModel:
         return with_text_columns(docs, text, added, compute)
 
 
-def telling_entries(entries: np.ndarray, documents: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Entries that toxic documents hold clearly more often than their share of all documents."""
-    # an entry has 32 bits and a document's number fits the 31 above them
-    pairs = np.unique((np.repeat(documents, entries.shape[1]) << 32) | entries.ravel())
-    known, back, held = np.unique(pairs & 0xFFFFFFFF, return_inverse=True, return_counts=True)
-    toxic = np.bincount(back, labels[pairs >> 32], len(known))
-    expected = held * labels.mean()
-    clear = toxic - expected >= LEAST_DEVIATIONS * np.sqrt(np.maximum(expected, 1e-9))
-    return known[(held >= LEAST_DOCUMENTS) & clear]
+def telling_entries(labelled: DataFrame) -> np.ndarray:
+    """Entries that toxic texts (text, label) hold clearly more often than their share of all texts."""
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            for text, label in zip(text_bytes(part.column("text")), part.column("label").to_pylist()):
+                entries = np.unique(sentence_entries([text])[0])
+                yield pa.RecordBatch.from_arrays([pa.array(entries), pa.array(np.full(len(entries), label))], names=["entry", "label"])
+
+    share = labelled.agg(F.avg("label")).first()[0] or 0.0
+    expected = F.col("n") * share
+    counted = labelled.mapInArrow(held, "entry bigint, label double").groupBy("entry").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic")
+    )
+    clear = F.col("toxic") - expected >= LEAST_DEVIATIONS * F.sqrt(expected)
+    return np.sort(counted.where((F.col("n") >= LEAST_DOCUMENTS) & clear).select("entry").toArrow()["entry"].to_numpy())
 
 
 def fit_weights(
-    entries: np.ndarray, per_sentence: np.ndarray, per_document: np.ndarray, labels: np.ndarray,
+    known: np.ndarray, found: np.ndarray, counts: np.ndarray, per_document: np.ndarray, labels: np.ndarray,
     epochs: int = 20, rate: float = 0.3, decay: float = 1e-4, seed: int = 7,
 ) -> ToxicityModel:
-    """Log-loss of the noisy-or, minimised by AdaGrad over small groups of documents."""
+    """Log-loss of the noisy-or, minimised by AdaGrad over small groups of documents.
+
+    ``found`` are the known entries of all sentences as positions in ``known``, ``counts`` how
+    many each sentence has, and ``per_document`` the sentences of each document.
+    """
     random = np.random.default_rng(seed)
-    of_document = np.repeat(np.arange(len(labels)), per_document)
-    of_sentence = np.repeat(np.arange(len(per_sentence)), per_sentence)
-    known = telling_entries(entries, of_document[of_sentence], labels)
-    # what stays for training: each sentence's known entries, as positions in ``known``
-    at = np.searchsorted(known, entries).clip(max=max(len(known) - 1, 0))
-    rows, columns = np.nonzero(known[at] == entries) if len(known) else (np.zeros(0, int), np.zeros(0, int))
-    found, counts = at[rows, columns], np.bincount(of_sentence[rows], minlength=len(per_sentence))
     weights, seen, bias, seen_bias = np.zeros(len(known)), np.full(len(known), 1e-2), -5.0, 1e-2
     sentence_ends = np.concatenate([[0], np.cumsum(per_document)])
     ends = np.concatenate([[0], np.cumsum(counts)])
@@ -155,32 +161,33 @@ def fit_toxicity(
     """
     rows = bounded_share(labelled.where(F.col(label).isin(0, 1)), key, max_labelled)
     rows = rows.select(F.col(key).cast("string").alias("key"), F.col(label).cast("double").alias("label"), F.col(text).alias("text"))
-    rows = rows.withColumn("copy", F.xxhash64("text"))
+    rows = stage_parquet(rows.dropDuplicates(["text"]), "labelled-texts")
+    known = telling_entries(rows)
 
-    def features(batches):
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             entries, per_sentence, per_document = sentence_entries(text_bytes(part.column("text")))
-            of_sentences = np.concatenate([[0], np.cumsum(per_document)])
-            of_words = np.concatenate([[0], np.cumsum(per_sentence)])
-            width = entries.shape[1]
+            at = np.searchsorted(known, entries).clip(max=max(len(known) - 1, 0))
+            held = known[at] == entries if len(known) else np.zeros(entries.shape, bool)
+            counts = segment_sums(held.sum(axis=1), per_sentence).astype(np.int32)
+            sentences = np.concatenate([[0], np.cumsum(per_document)])
+            ends = np.concatenate([[0], np.cumsum(counts)])[sentences]
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column("key"), part.column("label"), part.column("copy"),
-                    pa.ListArray.from_arrays((of_words[of_sentences] * width).astype(np.int32), pa.array(entries.ravel(), pa.int64())),
-                    pa.ListArray.from_arrays(of_sentences.astype(np.int32), pa.array(per_sentence, pa.int32())),
+                    part.column("key"), part.column("label"),
+                    pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(at[held], pa.int32())),
+                    pa.ListArray.from_arrays(sentences.astype(np.int32), pa.array(counts)),
                 ],
-                names=["key", "label", "copy", "entries", "sizes"],
+                names=["key", "label", "found", "counts"],
             )
 
-    found = rows.mapInArrow(features, "key string, label double, copy bigint, entries array<bigint>, sizes array<int>").toArrow()
-    found = found.sort_by([("key", "ascending"), ("label", "ascending")])
-    if not len(found):
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -5.0)
-    found = found.take(np.sort(np.unique(found.column("copy").to_numpy(), return_index=True)[1]))
-    sizes = found.column("sizes").combine_chunks()
+    table = rows.mapInArrow(features, "key string, label double, found array<int>, counts array<int>").toArrow()
+    discard(rows)
+    if not len(table):
+        return ToxicityModel(known, np.zeros(0), -5.0)
+    table = table.sort_by([("key", "ascending"), ("label", "ascending")])
+    found, counts = (table.column(name).combine_chunks() for name in ("found", "counts"))
     return fit_weights(
-        found.column("entries").combine_chunks().flatten().to_numpy().reshape(-1, 1 + len(BEGINNINGS)),
-        sizes.flatten().to_numpy().astype(np.int64),
-        sizes.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64),
-        found.column("label").to_numpy(),
+        known, found.flatten().to_numpy().astype(np.int64), counts.flatten().to_numpy().astype(np.int64),
+        counts.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64), table.column("label").to_numpy(),
     )
