@@ -151,7 +151,8 @@ def _sign(texts: pa.Array, batch: pa.RecordBatch) -> list[pa.Array]:
 
 def _compare_pairs(pairs: DataFrame, values: DataFrame, accept: Callable[[list, list], np.ndarray]) -> DataFrame:
     """The (src, dst) pairs whose values in ``values`` (node, value) are accepted."""
-    both = pairs.join(values.toDF("src", "one"), "src").join(values.toDF("dst", "two"), "dst").select("src", "dst", "one", "two")
+    one, two = (values.toDF(node, value).hint("merge") for node, value in (("src", "one"), ("dst", "two")))
+    both = pairs.join(one, "src").join(two, "dst").select("src", "dst", "one", "two")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,7 +222,7 @@ def _large_bucket_links(members: DataFrame, texts: DataFrame, least: float) -> D
         )
         return pa.table({name: pa.array([pair[i] for pair in found], pa.int64()) for i, name in enumerate(("src", "dst"))})
 
-    return dealt.join(texts, "node").groupBy("bucket", "low", "high").applyInArrow(link, "src bigint, dst bigint")
+    return dealt.join(texts.hint("merge"), "node").groupBy("bucket", "low", "high").applyInArrow(link, "src bigint, dst bigint")
 
 
 def _group_nodes(buckets: DataFrame, sketches: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -273,7 +274,8 @@ def group_near_duplicates(
     discard(placed)
     wanted = buckets.select("node").distinct()
     texts = signed.select(F.col("_row").alias("node"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
-    texts = stage_parquet(texts.join(wanted, "node", "left_semi"), "candidate-texts")
+    # ids grow with the documents, so joins that carry texts are never left to a broadcast
+    texts = stage_parquet(texts.join(wanted.hint("merge"), "node", "left_semi"), "candidate-texts")
     sketches = stage_parquet(signed.select(F.col("_row").alias("node"), "_sketch").join(wanted, "node", "left_semi"), "sketches")
     groups = _group_nodes(buckets, sketches, texts, least)
     discard(sketches)
