@@ -74,11 +74,6 @@ def invoice_ts_from_parts(text: Column, parts: Column) -> Column:
     )
 
 
-def parse_invoice_ts(col: Column) -> Column:
-    """``invoice_ts_from_parts`` of a single column (convenient for small inputs)."""
-    return invoice_ts_from_parts(col, date_parts(col))
-
-
 def line_total(quantity: Column, unit_price: Column) -> Column:
     """Signed quantity times the exact, unrounded unit price (decimal(29,6))."""
     return quantity.cast("decimal(10,0)") * unit_price

@@ -7,13 +7,13 @@ null price on an ordinary product reaches no fact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.functions import classify as K
 from starloom.functions.dates import date_key, time_key
-from starloom.operators.keys import bucket_offsets, range_bounds, range_bucket
-from starloom.sources.workspace import stage_parquet
+from starloom.operators.keys import bucket_width, number_flagged
+from starloom.sources.workspace import discard, stage_parquet
 from starloom.rules import FEE_CODES, TOTAL_AMOUNT_PRECISION, UNIT_PRICE_PRECISION
 
 
@@ -134,26 +134,14 @@ ROWS_PER_BUCKET_CONF = "starloom.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 4_000_000
 
 
-def bucket_count(lines: DataFrame) -> int:
-    """Buckets for numbering ``lines``: at least the shuffle partitions, and few enough rows
-    per bucket (``starloom.rowsPerBucket``, default 4 million) for one task's sort."""
-    spark = lines.sparkSession
-    per = int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
-    rows = lines.count()
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // per), 1)
-
-
 class RoutedLines:
     """Key-mapped lines routed to the three facts, keyed and staged once for all of them.
 
-    Each fact's key numbers its rows 1, 2, 3, ... in src_order.  The lines are cut into
-    src_order ranges at quantiles of src_order (fixed cut points, so any recomputation
-    assigns the same buckets); one aggregation counts every fact's rows per bucket, and
-    the running count of a fact's rows inside a bucket (a window over that bucket alone)
-    plus the bucket's offset gives the key.  Buckets are even by construction, so no task
-    holds more than its share however skewed customers, products or countries are.  The
-    routed lines are then written once, and the three facts, their checks and their
-    writes read that table.
+    Each fact's key numbers its rows 1, 2, 3, ... in src_order.  The key joins run once: their
+    result is written with the columns that the facts read, while every line is counted and
+    checked on the way.  Lines are then numbered by buckets of consecutive src_order values,
+    which hold at most ``starloom.rowsPerBucket`` lines (4 million by default) however skewed
+    customers, products or countries are.  The three facts and their writes read that table.
     """
 
     FLAGS = {"sales": "in_sales", "fees": "in_fees", "adjustments": "in_adjustments"}
@@ -162,38 +150,31 @@ class RoutedLines:
                    "country_key", "date_key", "time_key", "quantity", "unit_price", "total_amount")
 
     def __init__(self, mapped: DataFrame, fee_codes=FEE_CODES, checks: dict[str, Column] | None = None,
-                 buckets: int | None = None, bounds_from: DataFrame | None = None, carry=()):
+                 rows_per_bucket: int | None = None, bounds_from: DataFrame | None = None, carry=()):
         spark = mapped.sparkSession
+        most = rows_per_bucket or int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
+        low, width = bucket_width(bounds_from if bounds_from is not None else mapped, "src_order", most)
+        # lines without an order come first
+        bucket = F.coalesce(F.floor((F.col("src_order") - F.lit(low)) / F.lit(width)), F.lit(0)).cast("long")
         routed = route_flags(mapped, physical=F.coalesce(F.col("is_physical"), F.lit(False)), fee_codes=fee_codes)
-        source = bounds_from if bounds_from is not None else mapped
-        n = buckets or bucket_count(source)
-        # cut points within a quarter bucket of their target rank keep the buckets even
-        bounds = range_bounds(source, "src_order", n, relative_error=min(0.001, 0.25 / n))
-        routed = routed.withColumn("_bucket", range_bucket(F.col("src_order"), bounds))
-        self.checks = dict(checks or {})
-        conditions = {"lines": F.lit(True), **{k: F.col(v) for k, v in self.FLAGS.items()}, **self.checks}
-        rows = routed.groupBy("_bucket").agg(*[F.count_if(c).alias(k) for k, c in conditions.items()]).collect()
-        self.counts = {k: [0] * (len(bounds) + 1) for k in conditions}
-        for r in rows:
-            for k in conditions:
-                self.counts[k][r["_bucket"]] = r[k]
-        window = Window.partitionBy("_bucket").orderBy("src_order").rowsBetween(Window.unboundedPreceding, 0)
-        # only routed lines, and only the columns the facts read, cross the shuffle
-        keyed = routed.filter(F.col("in_sales") | F.col("in_fees") | F.col("in_adjustments")).select(
-            *self.FACT_INPUTS, *carry, *self.FLAGS.values(), "_bucket")
+        counted = Observation()
+        broken = [F.count(F.when(rule, True)).alias(name) for name, rule in (checks or {}).items()]
+        lines = stage_parquet(
+            routed.observe(counted, F.count(F.lit(1)).alias("lines"), *broken)
+            .filter(F.col("in_sales") | F.col("in_fees") | F.col("in_adjustments"))
+            .select(*self.FACT_INPUTS, *carry, *self.FLAGS.values(), bucket.alias("_bucket")),
+            "mapped-lines",
+        )
+        self._broken = dict(counted.get)
+        self.input_lines = self._broken.pop("lines")
         self.carry = tuple(carry)
-        for fact, flag in self.FLAGS.items():
-            running = F.sum(F.col(flag).cast("long")).over(window)
-            keyed = keyed.withColumn(self.KEYS[fact], F.when(F.col(flag), bucket_offsets(self.counts[fact]) + running - 1))
-        self.staged = stage_parquet(keyed.drop("_bucket"), "routed-lines")
-
-    @property
-    def input_lines(self) -> int:
-        return sum(self.counts["lines"])
+        keys = {flag: self.KEYS[fact] for fact, flag in self.FLAGS.items()}
+        self.staged = stage_parquet(number_flagged(lines, "_bucket", "src_order", keys).drop("_bucket"), "routed-lines")
+        discard(lines)
 
     def check_totals(self) -> dict[str, int]:
-        """Lines breaking each rule passed as ``checks``, counted in the bucket-count pass."""
-        return {name: sum(self.counts[name]) for name in self.checks}
+        """Lines breaking each rule passed as ``checks``, counted while the lines were staged."""
+        return self._broken
 
     def rows(self, fact: str, start: int = 1) -> DataFrame:
         """The staged lines of one fact, its key shifted to begin at ``start``."""

@@ -11,7 +11,7 @@ further shuffle.  The order columns must make the order total (unique).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.sources.workspace import stage
@@ -78,7 +78,6 @@ def ordered_prefix_sum(df: DataFrame, order_cols, value_col: str, rank_col: str,
     Partition totals (one per partition) give each partition's starting sum; inside a
     partition a window over that partition alone adds the running part.
     """
-    from pyspark.sql import Window
     from pyspark.sql import types as T
 
     staged = stage_sorted(df, order_cols)
@@ -107,35 +106,31 @@ def ordered_prefix_sum(df: DataFrame, order_cols, value_col: str, rank_col: str,
     return numbered.withColumn(prior_col, prior.cast(lit_type)).drop("_part", "_start")
 
 
+def bucket_width(lines: DataFrame, col: str, most: int) -> tuple[int, int]:
+    """The lowest value of ``col``, a whole number, and how many consecutive values make a bucket.
 
-def range_bounds(df: DataFrame, col: str, buckets: int, relative_error: float = 0.001) -> list:
-    """Up to ``buckets - 1`` increasing cut points of ``col`` at even quantiles (one cheap pass)."""
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.approxQuantile(col, probs, relative_error)
-    return sorted(set(c for c in cuts if c is not None))
-
-
-def range_bucket(col: Column, bounds: list) -> Column:
-    """Bucket number 0..len(bounds) of ``col``: the count of cut points not above the value.
-
-    A balanced tree of comparisons, so each row costs log2(buckets) exact comparisons, and
-    the bucket is a monotone function of the value: bucket order is value order.
+    Values are unique, so no bucket holds more rows than its width, which is at most ``most``;
+    small tables get narrower buckets, about one for each shuffle partition.
     """
-    def tree(lo, hi):
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(col >= F.lit(bounds[mid - 1]), tree(mid, hi)).otherwise(tree(lo, mid - 1))
+    low, high = lines.agg(F.min(col), F.max(col)).first()
+    if low is None:
+        return 0, most
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return low, max(1, min(most, -(-(high - low + 1) // partitions)))
 
-    return tree(0, len(bounds)).cast("int")
 
+def number_flagged(lines: DataFrame, bucket: str, order: str, keys: dict[str, str]) -> DataFrame:
+    """For each (flag, key) of ``keys``: number the flagged rows 1, 2, 3, ... in ``order``; others: null.
 
-def bucket_offsets(counts: list[int], start: int = 1) -> Column:
-    """Per-bucket starting key (start plus all rows of earlier buckets), indexed by ``_bucket``."""
-    offsets, running = [], start
-    for c in counts:
-        offsets.append(running)
-        running += c
-    return F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
+    Bucket order must be value order.  A key is the count of flagged rows in earlier buckets,
+    from a table with one row for each bucket, plus the running count inside the row's own.
+    """
+    earlier = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    counts = lines.groupBy(bucket).agg(*[F.count_if(F.col(flag)).alias(flag) for flag in keys])
+    before = counts.select(bucket, *[
+        F.coalesce(F.sum(flag).over(earlier), F.lit(0)).alias(f"_{flag}_before") for flag in keys
+    ])
+    joined = lines.join(before, bucket)
+    running = {key: F.col(f"_{flag}_before") + F.sum(F.col(flag).cast("long")).over(so_far) for flag, key in keys.items()}
+    return joined.select(*lines.columns, *[F.when(F.col(flag), running[key]).alias(key) for flag, key in keys.items()])

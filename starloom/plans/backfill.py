@@ -29,7 +29,7 @@ from starloom.operators import dimensions as D
 from starloom.operators.cleaning import clean_invoice_lines
 from starloom.operators.keys import with_dense_key
 from starloom.operators.profiling import delivery_month
-from starloom.plans.warehouse import _dimension_checks, _raise_if, build_star
+from starloom.plans.warehouse import _dimension_checks, _discard_staged, _raise_if, build_star
 from starloom.rules import FEE_CODES, UNKNOWN_DESCRIPTION
 from starloom.schemas import DIMENSIONS, FACTS
 from starloom.sources.tables import LOAD_MONTH as MONTH, conform, read_stored, table_path
@@ -136,4 +136,5 @@ def monthly_backfill(spark: SparkSession, raw: DataFrame, warehouse: str, fee_co
         spark.createDataFrame([row], PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(
             table_path(warehouse, PROGRESS))
         loaded += 1
+    _discard_staged(clean, star)
     return completed_months(spark, warehouse)

@@ -7,6 +7,7 @@ cleaned, key-mapped lines are staged once in src_order and feed all three facts.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -22,7 +23,10 @@ from starloom.operators.facts import RoutedLines, map_surrogate_keys
 from starloom.rules import FEE_CODES, TEXT_LIMITS, TOTAL_AMOUNT_PRECISION, UNIT_PRICE_PRECISION
 from starloom.schemas import DIMENSIONS, FACTS, TABLES
 from starloom.sources.tables import read_table, write_table
-from starloom.sources.workspace import stage, stage_parquet
+from starloom.sources.workspace import discard, stage, stage_parquet
+
+
+log = logging.getLogger(__name__)
 
 
 class LoadValidationError(RuntimeError):
@@ -97,16 +101,6 @@ def _dimension_checks(dims: dict[str, DataFrame]) -> list[str]:
     return [f"{r['problem']} ({r['rows']} rows)" for r in found]
 
 
-def max_keys(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
-    """Largest stored key of several tables in one job (0 for an empty table)."""
-    frames = [df.agg(F.max(key).cast("long").alias("k")).select(F.lit(name).alias("t"), "k")
-              for name, (df, key) in tables.items()]
-    merged = frames[0]
-    for f in frames[1:]:
-        merged = merged.unionByName(f)
-    return {r["t"]: int(r["k"] or 0) for r in merged.collect()}
-
-
 def _raise_if(problems: list[str]) -> None:
     if problems:
         raise LoadValidationError("load rejected, no table changed: " + "; ".join(problems))
@@ -121,6 +115,7 @@ def build_star(spark: SparkSession, clean: DataFrame, dims: dict[str, DataFrame]
     mapped = map_surrogate_keys(clean, dims["dim_customer"], dims["dim_product"], dims["dim_country"])
     routed = RoutedLines(mapped, fee_codes, checks=_routing_checks(fee_codes, facts), bounds_from=clean,
                          carry=carry)
+    log.info("%d invoice lines read", routed.input_lines)
     problems = [f"{v} lines: {k}" for k, v in routed.check_totals().items() if v]
     _raise_if(problems)
     return Star(dims, routed)
@@ -136,6 +131,12 @@ def _observed_write(df: DataFrame, warehouse: str, name: str, mode: str, amount:
     return got["rows"], got.get("amount") if amount else None
 
 
+def _discard_staged(clean: DataFrame, star: Star) -> None:
+    """Delete a load's staged lines once its tables are written."""
+    discard(star.routed.staged)
+    discard(clean)
+
+
 REPORT_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("rows_written", T.LongType()),
      T.StructField("amount_total", T.DecimalType(22, 2))]
@@ -165,6 +166,7 @@ def full_load(spark: SparkSession, raw: DataFrame, warehouse: str, fee_codes=FEE
     for spec in FACTS:
         rows, amount = _observed_write(star.facts[spec.name], warehouse, spec.name, "overwrite", True)
         report.append((spec.name, rows, amount if amount is not None else Decimal("0.00")))
+    _discard_staged(clean, star)
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -181,6 +183,7 @@ def reload_facts(spark: SparkSession, raw: DataFrame, warehouse: str, fee_codes=
     for spec in FACTS:
         rows, amount = _observed_write(star.facts[spec.name], warehouse, spec.name, "overwrite", True)
         report.append((spec.name, rows, amount if amount is not None else Decimal("0.00")))
+    _discard_staged(clean, star)
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows_loaded", T.LongType()),
                            T.StructField("amount_total", T.DecimalType(22, 2))])
     return spark.createDataFrame(report, schema)
@@ -230,6 +233,7 @@ def incremental_load(spark: SparkSession, raw: DataFrame, warehouse: str, fee_co
     for spec in FACTS:
         rows, _ = _observed_write(star.facts[spec.name], warehouse, spec.name, "overwrite", True)
         report.append((spec.name, rows, rows))
+    _discard_staged(clean, star)
     return spark.createDataFrame(report, INCREMENTAL_SCHEMA)
 
 

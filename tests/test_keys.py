@@ -1,6 +1,5 @@
 """Dense keys, range buckets and prefix sums against brute-force single-task versions."""
 
-import bisect
 import os
 import random
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.operators import dimensions as D
 from starloom.operators.cleaning import clean_invoice_lines
 from starloom.operators.facts import RoutedLines, map_surrogate_keys
-from starloom.operators.keys import ordered_prefix_sum, range_bucket, with_dense_key
+from starloom.operators.keys import bucket_width, number_flagged, ordered_prefix_sum, with_dense_key
 from starloom.sources.tables import read_input
 
 
@@ -28,12 +27,14 @@ def test_dense_key_on_empty_input(spark):
     assert with_dense_key(df, ["code"], "k").count() == 0
 
 
-def test_range_bucket_is_monotone(spark):
-    bounds = [-5, 0, 3, 17, 100]
-    values = list(range(-20, 130))
-    df = spark.createDataFrame([(v,) for v in values], "v long")
-    got = {r["v"]: r["b"] for r in df.select("v", range_bucket(F.col("v"), bounds).alias("b")).collect()}
-    assert got == {v: bisect.bisect_right(bounds, v) for v in values}
+def test_flagged_rows_are_numbered_across_thousands_of_buckets(spark):
+    rng = random.Random(3)
+    orders = rng.sample(range(-50_000, 10**12), 10_000) + [-1, 0, 1]
+    rows = [(v, v // 1000, rng.random() < 0.5, v == 0) for v in orders]
+    df = spark.createDataFrame(rows, "v long, b long, half boolean, one boolean")
+    got = {r["v"]: (r["h"], r["o"]) for r in number_flagged(df, "b", "v", {"half": "h", "one": "o"}).collect()}
+    expected = {v: n for n, v in enumerate(sorted(r[0] for r in rows if r[2]), 1)}
+    assert got == {v: (expected.get(v), 1 if v == 0 else None) for v in orders}
 
 
 def test_prefix_sum_matches_running_total(spark):
@@ -54,7 +55,7 @@ def test_fact_keys_match_row_number_in_src_order(spark, data_dir):
     raw = read_input(spark, os.path.join(data_dir, "sf0.01"), "invoice_lines")
     clean = clean_invoice_lines(raw)
     mapped = map_surrogate_keys(clean, D.dim_customer(clean), D.dim_product(clean), D.dim_country(clean))
-    routed = RoutedLines(mapped, buckets=13, bounds_from=clean)
+    routed = RoutedLines(mapped, rows_per_bucket=5000, bounds_from=clean)
     for fact, flag in RoutedLines.FLAGS.items():
         key = RoutedLines.KEYS[fact]
         got = routed.rows(fact).select("src_order", key)
@@ -67,15 +68,17 @@ def test_fact_keys_match_row_number_in_src_order(spark, data_dir):
     assert routed.input_lines == raw.count()
 
 
-def test_bucket_count_grows_with_rows(spark):
-    from starloom.operators.facts import ROWS_PER_BUCKET_CONF, bucket_count
+def test_bucket_width_is_bounded(spark):
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = spark.range(5, 10_005)
+    assert bucket_width(df, "id", 100) == (5, 100)
+    assert bucket_width(df, "id", 1_000_000) == (5, -(-10_000 // partitions))
+    assert bucket_width(df.limit(0), "id", 100) == (0, 100)
+
 
-    df = spark.range(10_000)
-    old = spark.conf.get(ROWS_PER_BUCKET_CONF, None)
-    try:
-        spark.conf.set(ROWS_PER_BUCKET_CONF, "100")
-        assert bucket_count(df) == 100
-        spark.conf.set(ROWS_PER_BUCKET_CONF, "1000000")
-        assert bucket_count(df) == int(spark.conf.get("spark.sql.shuffle.partitions"))
-    finally:
-        spark.conf.unset(ROWS_PER_BUCKET_CONF) if old is None else spark.conf.set(ROWS_PER_BUCKET_CONF, old)
+def test_no_lines_give_empty_facts(spark, data_dir):
+    clean = clean_invoice_lines(read_input(spark, os.path.join(data_dir, "sf0.001"), "invoice_lines"))
+    dims = D.dim_customer(clean), D.dim_product(clean), D.dim_country(clean)
+    routed = RoutedLines(map_surrogate_keys(clean.where("src_order is null"), *dims), checks={"any": F.lit(True)})
+    assert routed.input_lines == 0 and routed.check_totals() == {"any": 0}
+    assert all(fact.isEmpty() for fact in routed.facts().values())
