@@ -3,9 +3,9 @@
 Pages of a host come from the same template.  The trees of their elements are aligned with the
 tree of one page of the host by simple tree matching, which pairs equal elements in order so
 that as many as possible match.  Elements with the same text on nearly all pages belong to the
-template, and those that vary are slots for content.  The text of a page is what stands in its
-slots, inside its article where it marks one and otherwise inside the element that holds most
-of it.  Elements that HTML itself or their names declare to be menus, adverts, forms, comments
+template, and those that vary are slots for content.  Copies of a page count once, and what only
+few pages of a host have is no template.  The text of a page is its whole article where it marks
+one, and otherwise what stands in its slots, inside the element that holds most of it.  Elements that HTML itself or their names declare to be menus, adverts, forms, comments
 and the like are never content.
 
 Neighbouring elements of equal shape, such as the paragraphs of an article, count as one while
@@ -34,6 +34,8 @@ from starloom.sources.workspace import stage_parquet
 
 #: An element is template if so large a share of at least so many matching pages agree on its text.
 CONSTANT_SHARE, LEAST_PAGES = 0.95, 8
+#: Template elements occur on more than this share of the pages of their host.
+COMMON_SHARE = 0.5
 #: Elements nested deeper than this take no part in the alignment.
 DEEPEST = 60
 #: An element holds the content if it has so large a share of its parent's text.
@@ -237,6 +239,8 @@ def main_text(html: str | None, wrapper: Shape | None = None, constant: frozense
     """The text of a page, given the tree of its host and the numbers of its constant elements."""
     page = Page(html or "")
     texts = page.texts()
+    if any(page.article[holder] for holder, _ in texts):
+        return "\n\n".join(text for holder, text in texts if page.article[holder])
     if wrapper is not None and constant:
         shape = shape_of(page, texts)
         flatten(shape)
@@ -246,11 +250,7 @@ def main_text(html: str | None, wrapper: Shape | None = None, constant: frozense
         }
         # a page that agrees with the template everywhere is a copy, and its text is no template
         texts = [(holder, text) for holder, text in texts if holder not in fixed] or texts
-    if any(page.article[holder] for holder, _ in texts):
-        texts = [(holder, text) for holder, text in texts if page.article[holder]]
-    else:
-        texts = _densest(page, texts)
-    return "\n\n".join(text for _, text in texts)
+    return "\n\n".join(text for _, text in _densest(page, texts))
 
 
 def _densest(page: Page, texts: list[tuple[int, str]]) -> list[tuple[int, str]]:
@@ -297,26 +297,38 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, Shape] = {}
         for part in slices(batches, "html"):
-            matched, same = Counter(), Counter()
-            for row, (host, html) in enumerate(zip(part.column("host").to_pylist(), part.column("html").to_pylist())):
+            found: dict[tuple[str, int], list[int]] = {}
+            for row, key in enumerate(zip(part.column("host").to_pylist(), part.column("copy").to_pylist())):
+                if key in found:
+                    continue
+                host = key[0]
                 if host not in known:
                     known = known if len(known) <= 1000 else {}
                     known[host] = _tree(part.column("tree")[row])
-                page = Page(html)
-                for one, other in match_trees(shape_of(page, page.texts()), known[host])[1]:
-                    if other.text:
-                        matched[host, other.number] += 1
-                        same[host, other.number] += _hash(one.text) == other.text
-            columns = [[k[0] for k in matched], [k[1] for k in matched], [*matched.values()], [same[k] for k in matched]]
+                page = Page(part.column("html")[row].as_py())
+                pairs = match_trees(shape_of(page, page.texts()), known[host])[1]
+                # the sign tells whether the page has the same text there
+                found[key] = [(other.number + 1) * (1 if _hash(one.text) == other.text else -1) for one, other in pairs if other.text]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, kind) for c, kind in zip(columns, (pa.string(), pa.int32(), pa.int64(), pa.int64()))],
-                names=["host", "number", "matched", "same"],
+                [pa.array([k[0] for k in found], pa.string()), pa.array([k[1] for k in found], pa.int64()), pa.array([*found.values()], pa.list_(pa.int32()))],
+                names=["host", "copy", "votes"],
             )
 
-    counted = pages.select("host", "html").join(models, "host").mapInArrow(votes, "host string, number int, matched bigint, same bigint")
-    constant = counted.groupBy("host", "number").agg(F.sum("matched").alias("matched"), F.sum("same").alias("same"))
-    constant = constant.where((F.col("matched") >= LEAST_PAGES) & (F.col("same") >= CONSTANT_SHARE * F.col("matched")))
-    return models.join(constant.groupBy("host").agg(F.collect_set("number").alias("constant")), "host")
+    voted = pages.select("host", "copy", "html").join(models, "host").mapInArrow(votes, "host string, copy bigint, votes array<int>")
+    # 0 stands for the page itself
+    voted = voted.dropDuplicates(["host", "copy"]).select("host", F.explode(F.concat(F.array(F.lit(0)), "votes")).alias("vote"))
+    counted = voted.groupBy("host", (F.abs("vote") - 1).alias("number")).agg(
+        F.count(F.lit(1)).alias("matched"), F.count_if(F.col("vote") > 0).alias("same")
+    )
+    counted = counted.groupBy("host").agg(
+        F.max(F.when(F.col("number") < 0, F.col("matched"))).alias("pages"),
+        F.collect_list(F.when(
+            (F.col("number") >= 0) & (F.col("matched") >= LEAST_PAGES) & (F.col("same") >= CONSTANT_SHARE * F.col("matched")),
+            F.struct("number", "matched"),
+        )).alias("agreed"),
+    )
+    common = F.filter("agreed", lambda element: element["matched"] > COMMON_SHARE * F.col("pages"))
+    return models.join(counted.select("host", common["number"].alias("constant")).where(F.size("constant") > 0), "host")
 
 
 def _tree(value: pa.Scalar) -> Shape:

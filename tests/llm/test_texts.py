@@ -45,6 +45,17 @@ def test_template_text_is_left_out(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    copy = "<body><div><h1>{}</h1><p>A long paragraph that all copies share.</p><blockquote>Quoted</blockquote></div></body>"
+    article = "<body><article><h1>{}</h1><p>Terms apply to all.</p></article></body>"
+    rows = [(i, "http://copies.org/", copy.format("Title")) for i in range(40)] + [(40, "http://copies.org/", copy.format("Edited"))]
+    rows += [(50 + i, "http://articles.org/", article.format(i)) for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    found = {r["page_id"]: r["text"] for r in extract_text(pages).collect()}
+    assert found[40] == "Edited\n\nA long paragraph that all copies share.\n\nQuoted"
+    assert found[55] == "5\n\nTerms apply to all."
+
+
 def test_article_is_kept_whole():
     html = "<nav>m</nav><article><header><h1>T</h1></header><p>a<br>b</p><ul><li>1<li>2</ul><aside>x</aside></article><p>out</p>"
     assert main_text(html) == "T\n\na b\n\n1\n\n2"
