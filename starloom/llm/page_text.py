@@ -51,12 +51,13 @@ NEVER = set(
     "aside audio button canvas dialog footer form head iframe math menu nav noscript object script select style svg "
     "template textarea title video".split()
 )
-#: The same, told by words in an element's class, id or role.
+#: The same, told by an element's id, role or one of its classes, unless it is or holds an article.
 NEVER_NAMED = set(
     "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies discussion disqus footer menu menubar modal nav navbar navigation newsletter "
-    "notice notices popup promo promoted recommended related replies search share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "header notice notices popup promo promoted recommended related replies search share sharing sidebar social sponsor "
+    "sponsored subscribe toolbar widget comment-list comments-area cookie-banner cookie-consent cookie-notice main-navigation "
+    "nav-menu related-posts share-buttons site-footer site-header site-navigation social-share".split()
 )
 #: An element that starts ends the open element of its kind.
 ENDS = {
@@ -75,10 +76,15 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parents, self.labels, self.tags = [-1], [""], [""]
         self.never, self.article = [False], [False]
-        self.blocks: list[tuple[int, list[str]]] = []
+        self._named, self._holds = [False], [False]
+        self.blocks: list[tuple[int, list[tuple[int, str]]]] = []
         self._open, self._fresh = [0], True
         self.feed(html)
         self.close()
+        # only now is it known which elements hold an article
+        for node in range(1, len(self.tags)):
+            named = self._named[node] and not self._holds[node]
+            self.never[node] = self.never[node] or self.never[self.parents[node]] or named
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -100,8 +106,15 @@ class Page(HTMLParser):
         parent = self._open[-1]
         inside = self.article[parent]
         article = tag in ("article", "main") or "main" in words and dict(attrs).get("role") == "main"
-        header = not inside and (tag == "header" or "header" in words)
-        self.never.append(self.never[parent] or tag in NEVER or header or (tag != "body" and bool(words & NEVER_NAMED)))
+        whole = set(" ".join(names).lower().split()) & NEVER_NAMED - ({"header"} if inside else set())
+        self.never.append(self.never[parent] or tag in NEVER or tag == "header" and not inside)
+        self._named.append(bool(whole) and tag != "body" and not article)
+        self._holds.append(False)
+        # an article inside another, such as a comment, does not vouch for what is around it
+        while article and not inside and not self.never[-1] and parent > 0 and not self._holds[parent]:
+            self._holds[parent] = True
+            parent = self.parents[parent]
+        parent = self._open[-1]
         self.article.append(inside or article)
         self.parents.append(parent)
         self.tags.append(tag)
@@ -116,7 +129,7 @@ class Page(HTMLParser):
         self._fresh = self._fresh or tag not in INLINE
 
     def handle_data(self, data):
-        holder = self._open[-1]
+        holder = source = self._open[-1]
         if self.never[holder]:
             return
         while self.tags[holder] in INLINE:
@@ -124,11 +137,12 @@ class Page(HTMLParser):
         if self._fresh or not self.blocks or self.blocks[-1][0] != holder:
             self.blocks.append((holder, []))
             self._fresh = False
-        self.blocks[-1][1].append(data)
+        self.blocks[-1][1].append((source, data))
 
     def texts(self) -> list[tuple[int, str]]:
         """(element, text) of each block that has any text."""
-        return [(holder, text) for holder, parts in self.blocks if (text := " ".join("".join(parts).split()))]
+        kept = ((holder, "".join(data for source, data in parts if not self.never[source])) for holder, parts in self.blocks)
+        return [(holder, text) for holder, raw in kept if (text := " ".join(raw.split()))]
 
 
 class Shape:

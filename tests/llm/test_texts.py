@@ -62,6 +62,13 @@ def test_article_is_kept_whole():
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_names_of_layouts_drop_no_article():
+    body = "<div class='{}'><article class='social'><p>a <span class='ad'>buy</span> b</p><div class='comments'><article>c</article></div></article></div>"
+    for name in ("has-sidebar", "no-comments", "sidebar", "widget"):
+        assert main_text(body.format(name)) == "a b"
+    assert main_text("<div class='with-sidebar'><p>text</p></div><div class='wide sidebar'>menu</div>") == "text"
+
+
 def test_fingerprints_of_edited_texts(spark):
     texts = ["", None, "é" * 10, "same words here", "same words here", "one two three four five six"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
