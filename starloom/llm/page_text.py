@@ -5,8 +5,8 @@ tree of one page of the host by simple tree matching, which pairs equal elements
 that as many as possible match.  Elements with the same text on nearly all pages belong to the
 template, and those that vary are slots for content.  Copies of a page count once, and what only
 few pages of a host have is no template.  The text of a page is its whole article where it marks
-one, and otherwise what stands in its slots, inside the element that holds most of it.  Elements that HTML itself or their names declare to be menus, adverts, forms, comments
-and the like are never content.
+one, and otherwise all that stands in its slots.  Elements that HTML itself or their names declare
+to be menus, adverts, forms, comments and the like are never content.
 
 Neighbouring elements of equal shape, such as the paragraphs of an article, count as one while
 trees are compared, so long pages cost no more than short ones.  Character references are
@@ -19,7 +19,7 @@ alone, as are hosts with few pages.  Repeated pages get equal texts, and no rows
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -38,8 +38,6 @@ CONSTANT_SHARE, LEAST_PAGES = 0.95, 8
 COMMON_SHARE = 0.5
 #: Elements nested deeper than this take no part in the alignment.
 DEEPEST = 60
-#: An element holds the content if it has so large a share of its parent's text.
-MAIN_SHARE = 0.7
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
@@ -264,27 +262,7 @@ def main_text(html: str | None, wrapper: Shape | None = None, constant: frozense
         }
         # a page that agrees with the template everywhere is a copy, and its text is no template
         texts = [(holder, text) for holder, text in texts if holder not in fixed] or texts
-    return "\n\n".join(text for _, text in _densest(page, texts))
-
-
-def _densest(page: Page, texts: list[tuple[int, str]]) -> list[tuple[int, str]]:
-    """The blocks inside the deepest element that still holds most of its parent's text."""
-    held = Counter()
-    for holder, text in texts:
-        held[holder] += len(text)
-    for node in range(len(page.tags) - 1, 0, -1):
-        held[page.parents[node]] += held[node]
-    inside = [False] * len(page.tags)
-    root = 0
-    # a single paragraph is no container, so only elements that group others are entered
-    for node in range(1, len(page.tags)):
-        if page.parents[node] == root and page.tags[node] in ("html", "body", "div", "section", "table", "tbody", "tr", "td"):
-            if held[node] >= MAIN_SHARE * max(held[root], 1):
-                root = node
-    inside[root] = True
-    for node in range(1, len(page.tags)):
-        inside[node] = inside[node] or inside[page.parents[node]]
-    return [(holder, text) for holder, text in texts if inside[holder]]
+    return "\n\n".join(text for _, text in texts)
 
 
 _TREE = "array<struct<depth:int,label:string,text:string>>"

@@ -69,6 +69,11 @@ def test_names_of_layouts_drop_no_article():
     assert main_text("<div class='with-sidebar'><p>text</p></div><div class='wide sidebar'>menu</div>") == "text"
 
 
+def test_text_beside_the_largest_container_is_kept():
+    html = "<body><h1>Title</h1><div><p>{}</p></div><div><p>The end.</p></div></body>".format("many words " * 20)
+    assert main_text(html) == "Title\n\n" + ("many words " * 20).strip() + "\n\nThe end."
+
+
 def test_fingerprints_of_edited_texts(spark):
     texts = ["", None, "é" * 10, "same words here", "same words here", "one two three four five six"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
