@@ -1,16 +1,16 @@
 """A hierarchical Pitman-Yor language model, fitted and applied on the cluster.
 
-The frequent words form a lexicon of bounded size.  Each of them is the context of one
-restaurant: the words that follow it are customers, who sit down at a table that serves their
-word or open a new one.  Every table is a customer of the parent restaurant that all contexts
-share, whose own parent is uniform.  The seating is drawn by Gibbs sampling: customers leave
-their tables again and again and choose anew, given all others.  The predictive probabilities
-are averaged over several draws.
-
-All other words are one dish, "rare", of these restaurants.  Which rare word it is comes from a
-restaurant without a parent, where each word has one table and a new table is a word never
-seen.  So every training token counts, and the probabilities of all words, the unseen one
-included, add up to 1 after each context.
+Every word is the context of one restaurant: the words that follow it are customers, who sit
+down at a table that serves their word or open a new one.  Every table is a customer of the
+parent restaurant that all contexts share, whose own parent is uniform over the words seen and
+one for all unseen.  The seating is drawn by Gibbs sampling: in each sweep all customers of a
+dish (a word in a context) leave and are seated anew, given the other dishes.  Only the number
+of tables matters for the probabilities, so it is drawn directly from its distribution, which
+does not depend on the seating before.  The numbers are averaged over several sweeps.
+
+A probability is that of the shared restaurant times what its context leaves to it, times a gain
+if the pair was seen.  The first two belong to single words and the gains to pairs; all are
+tables, joined to the texts.  Pairs are told apart by 64-bit hashes of their words.
 
 Texts are split at ASCII white space, with A-Z in lower case, and closed by an end token, so a
 null or empty text has one token.  Documents without a key are held out.  Repeated rows get
@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +32,13 @@ from pyspark.sql import functions as F
 from starloom.llm.arrow_text import segment_sums, slices, text_bytes
 from starloom.sources.workspace import stage_parquet
 
-#: Most words with a restaurant of their own; the model sent to the tasks grows with its square.
-LEXICON = 1024
-#: Most words whose counts are sent to every task; the counts of all others are joined.
+#: Most words whose figures are sent to every task; those of all others are joined.
 HEAD = 250_000
 STRENGTH = 1.0
-#: Draws of the shared restaurant, and for each one moves of a customer of every word and
-#: context: first to settle, then those whose seatings are averaged.
-ROUNDS, SETTLE, AVERAGED = 3, 20, 10
+#: Sweeps over all customers: first to settle, then those whose seatings are averaged.
+SETTLE, AVERAGED = 2, 2
+#: Up to so many customers of a dish, the distribution of their tables is tabulated.
+TABULATED = 64
 
 END = b""
 
@@ -85,148 +85,173 @@ def count_from(sizes: list[tuple[int, int]], most: int) -> int:
     return least
 
 
-def seat_customers(
-    counts: np.ndarray, context: np.ndarray, parent: np.ndarray, discount: float, random: np.random.Generator,
-) -> np.ndarray:
-    """Average number of tables of each dish (a word in a context) over the sampled seatings.
+@cache
+def _partitions(discount: float) -> np.ndarray:
+    """Logarithms of generalised Stirling numbers: row n, column t for n customers at t tables."""
+    logs = np.full((TABULATED + 1, TABULATED + 1), -np.inf)
+    logs[0, 0] = 0.0
+    for n in range(TABULATED):
+        t = np.arange(1, n + 2)
+        with np.errstate(divide="ignore"):
+            logs[n + 1, 1 : n + 2] = np.logaddexp(logs[n, : n + 1], np.log(np.maximum(n - discount * t, 0)) + logs[n, 1 : n + 2])
+    return logs
 
-    ``counts`` are the customers of each dish and ``parent`` its probability in the parent
-    restaurant.  In each move one customer of every dish gets up and chooses a table anew; the
-    dishes of a context move together, given the tables before the move.
+
+def _shares(customers: np.ndarray, pull: np.ndarray, discount: float) -> np.ndarray:
+    """Probability of 0, 1, 2, ... tables for up to ``TABULATED`` customers."""
+    logs = _partitions(discount)[customers] + np.arange(TABULATED + 1) * np.log(pull)[:, None]
+    shares = np.exp(logs - logs.max(axis=1, keepdims=True))
+    return shares / shares.sum(axis=1, keepdims=True)
+
+
+@cache
+def _start(discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """Expected tables of ``TABULATED`` customers over a grid of logarithms of the pull."""
+    grid = np.linspace(-60, 40, 4001)
+    return grid, _shares(np.full(len(grid), TABULATED), np.exp(grid), discount) @ np.arange(TABULATED + 1)
+
+
+def expected_tables(customers: np.ndarray, pull: np.ndarray, discount: float) -> np.ndarray:
+    """Expected tables of more than ``TABULATED`` customers of a dish.
+
+    With one more customer the expectation E grows by (pull - discount * variance) / (n + pull -
+    discount * E), and the variance is pull * dE/dpull.  Along the curves pull = a * exp(discount
+    * s) this has the solution used here, which starts from the tabulated distribution.
     """
-    dishes = len(counts)
-    pull = (STRENGTH + discount * np.bincount(context)[context]) * parent
-    tables = np.clip(np.rint(pull * np.log1p(counts / pull)), 1, counts).astype(np.int64)
-    dish = np.repeat(np.arange(dishes), tables)
-    place = np.arange(len(dish)) - np.repeat(np.cumsum(tables) - tables, tables)
-    sizes = counts[dish] // tables[dish] + (place < counts[dish] % tables[dish])
-    before, total = np.cumsum(counts) - counts, np.zeros(dishes)
-    for move in range(SETTLE + AVERAGED):
-        leaving = np.searchsorted(np.cumsum(sizes), before + (random.random(dishes) * counts).astype(np.int64), side="right")
-        sizes[leaving] -= 1
-        dish, sizes = dish[sizes > 0], sizes[sizes > 0]
-        tables = np.bincount(dish, minlength=dishes)
-        opening = (STRENGTH + discount * np.bincount(context, tables)[context]) * parent
-        joining = counts - 1 - discount * tables
-        opens = (random.random(dishes) * (opening + joining) < opening) | (tables == 0)
-        # those who join one choose it by its size less the discount
-        ends = np.cumsum(sizes - discount)
-        last = np.cumsum(tables) - 1
-        first = last - tables + 1
-        starts = np.where(first > 0, ends[first - 1], 0.0) if len(ends) else np.zeros(dishes)
-        chosen = np.searchsorted(ends, starts + random.random(dishes) * joining, side="right").clip(first, np.maximum(last, first))
-        sizes[chosen[~opens]] += 1
-        at = (last + 1)[opens]
-        dish, sizes = np.insert(dish, at, np.flatnonzero(opens)), np.insert(sizes, at, 1)
-        if move >= SETTLE:
-            total += np.bincount(dish, minlength=dishes)
-    return total / AVERAGED
+    grid, start = _start(discount)
+    low, high = np.zeros(len(customers)), np.full(len(customers), 60.0)
+    for _ in range(50):
+        s = (low + high) / 2
+        a = pull * np.exp(-discount * s)
+        shift = a - discount * np.interp(np.log(a), grid, start)
+        beyond = (TABULATED + shift) * np.exp(s) > customers + shift
+        low, high = np.where(beyond, low, s), np.where(beyond, s, high)
+    return np.interp(np.log(a), grid, start) + (pull - a) / discount
+
+
+def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+    """Tables of each dish after all its customers were seated anew; ``pull`` is the weight of a new table."""
+    tables = np.ones(len(customers), np.int64)
+    for at in np.array_split(np.flatnonzero((customers > 1) & (customers <= TABULATED)), len(customers) // 20_000 + 1):
+        ends = np.cumsum(_shares(customers[at], pull[at], discount), axis=1)
+        tables[at] = np.minimum((ends < random.random(len(at))[:, None]).sum(axis=1), customers[at])
+    many = np.flatnonzero(customers > TABULATED)
+    if len(many):
+        n, a = customers[many], pull[many]
+        more = np.maximum(expected_tables(n, a, discount) - 1, 1e-12)
+        spread = (expected_tables(n, a * 1.01, discount) - expected_tables(n, a / 1.01, discount)) / (2 * np.log(1.01))
+        # tables beyond the first are binomial with the right mean and variance
+        trials = np.clip(np.ceil(more / np.clip(1 - spread / more, 1e-6, 1)), 1, n - 1).astype(np.int64)
+        tables[many] += random.binomial(trials, np.minimum(more / trials, 1))
+    return tables
+
+
+def _drawn(rows: DataFrame, discount: float, turn: int) -> DataFrame:
+    """``rows`` with new ``tables`` for the customers ``n`` and the ``pull`` of each, which is dropped."""
+    kept = [c for c in rows.columns if c not in ("pull", "tables")]
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                n, pull = batch.column("n").to_numpy(), batch.column("pull").to_numpy()
+                random = np.random.default_rng([turn, batch.column("word")[0].as_py() % (1 << 63), len(batch)])
+                tables = pa.array(draw_tables(n, pull, discount, random))
+                yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], tables], names=[*kept, "tables"])
+
+    schema = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in kept)
+    return rows.mapInArrow(draw, f"{schema}, tables bigint")
+
+
+def hashed_tokens(text: str) -> Column:
+    """Hashes of the tokens of a text, as ``tokens`` cuts them."""
+    lower = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    words = F.filter(F.split(lower, "[ \\t\\n\\x0B\\f\\r]+"), lambda word: word != "")
+    return F.transform(F.concat(words, F.array(F.lit(""))), lambda word: F.xxhash64(word))
+
+
+def each_pair(said: str) -> Column:
+    """One row (context, word) for each token; the end comes before the first."""
+    before = F.concat(F.slice(said, -1, 1), F.slice(said, 1, F.size(said) - 1))
+    return F.inline(F.arrays_zip(before.alias("context"), F.col(said).alias("word")))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Base-10 logarithms of the probabilities, and the training counts they rest on.
+    """Base-10 logarithms of probabilities, as tables.
 
-    ``numbers`` holds the lexicon, the words seen ``lexicon_from`` times or more; the number
-    before the last stands for rare words and the last for the end.  ``following[a, b]`` is the probability of b after a, where the end precedes a text.
+    ``words`` has (word, trained, total, key, shared, left): the shared probability of a word and the share
+    that it leaves to that restaurant as a context.  ``pairs`` has (context, word, gain) of seen pairs.
     """
 
-    numbers: dict[bytes, int]
-    following: np.ndarray
-    lexicon_from: int
+    words: DataFrame
+    pairs: DataFrame
     train_tokens: int
     train_words: int
-    rare_tokens: int
-    rare_words: int
-    rare_discount: float
+    unseen: float
 
     def base(self, trained: Column | np.ndarray) -> Column | np.ndarray:
         """Add-one probability of a word by its training count."""
         return (trained + 1) / (self.train_tokens + self.train_words + 1)
 
-    def rare(self, trained: np.ndarray) -> np.ndarray:
-        """Probability of a rare word among all rare ones by its training count; 0: any unseen word."""
-        unseen = STRENGTH + self.rare_discount * self.rare_words
-        return np.where(trained > 0, trained - self.rare_discount, unseen) / (STRENGTH + self.rare_tokens)
-
 
 def fit_language_model(docs: DataFrame, words: DataFrame) -> LanguageModel:
     """Fit on the rows (text, held_out) that are not held out; ``words`` are their counts."""
-    sizes = [(row["trained"], row["n"]) for row in words.groupBy("trained").agg(F.count(F.lit(1)).alias("n")).collect()]
-    seen = [(size, n) for size, n in sizes if size > 0]
-    least = count_from(seen, LEXICON)
-    lexicon = sorted(row["word"] for row in words.where(F.col("trained") >= least).select("word").collect())
-    numbers = {bytes(word): number for number, word in enumerate(word for word in lexicon if word != END)}
-    rare = len(numbers)
-    numbers[END], width = rare + 1, rare + 2
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(width * width, np.int64)
-        for part in slices(batches, "text"):
-            said = [numbers.get(word, rare) for text in text_bytes(part.column("text")) for word in tokens(text)]
-            said = np.array([rare + 1, *said], np.int64)  # each end comes before the next text
-            counts += np.bincount(said[:-1] * width + said[1:], minlength=len(counts))
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(found // width, pa.int32()), pa.array(found % width, pa.int32()), pa.array(counts[found])],
-            names=["context", "word", "n"],
-        )
-
-    counted = docs.where(~F.col("held_out")).select("text").mapInArrow(pairs, "context int, word int, n bigint")
-    counted = counted.groupBy("context", "word").agg(F.sum("n").alias("n"))
-    # a restaurant has no more dishes than the lexicon has words
-    restaurants = stage_parquet(
-        counted.groupBy("context").agg(F.array_sort(F.collect_list(F.struct("word", "n"))).alias("dishes")).select(
-            "context", F.col("dishes.word").alias("words"), F.col("dishes.n").alias("counts")
-        ),
-        "restaurants",
-    )
-    once, twice = restaurants.select(F.explode("counts").alias("n")).agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    said = docs.where(~F.col("held_out")).select(hashed_tokens("text").alias("said"))
+    pairs = stage_parquet(said.select(each_pair("said")).groupBy("context", "word").agg(F.count(F.lit(1)).alias("n")), "word-pairs")
+    once, twice = pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = _discount(once, twice)
-
-    def seat(parent: np.ndarray, turn: int):
-        def seating(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if not len(batch):
-                    continue
-                lengths = batch.column("words").value_lengths().to_numpy(zero_copy_only=False)
-                said = batch.column("words").flatten().to_numpy()
-                counts = batch.column("counts").flatten().to_numpy()
-                names = batch.column("context").to_numpy()
-                random = np.random.default_rng([turn, int(names[0]), len(names)])
-                tables = seat_customers(counts, np.repeat(np.arange(len(names)), lengths), parent[said], discount, random)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(names, lengths)), pa.array(said), pa.array(counts), pa.array(tables)],
-                    names=["context", "word", "n", "tables"],
-                )
-
-        return restaurants.mapInArrow(seating, "context int, word int, n bigint, tables double")
-
-    shared = np.full(width, 1 / width)
-    for turn in range(ROUNDS):
-        customers = np.zeros(width)
-        for row in seat(shared, turn).groupBy("word").agg(F.sum("tables").alias("n")).collect():
-            customers[row["word"]] = row["n"]
-        held = np.flatnonzero(customers)
-        if len(held):
-            counts, even = np.rint(customers[held]).astype(np.int64).clip(min=1), np.full(len(held), 1 / width)
-            tables = seat_customers(counts, np.zeros(len(held), np.int64), even, discount, np.random.default_rng([turn]))
-            shared = np.full(width, (STRENGTH + discount * tables.sum()) / width)
-            shared[held] += counts - discount * tables
-            shared /= STRENGTH + counts.sum()
-    final = seat(shared, ROUNDS).toArrow()
-    context, said, n, tables = (final.column(name).to_numpy() for name in ("context", "word", "n", "tables"))
-    open_share = STRENGTH + discount * np.bincount(context, tables, width)
-    following = open_share[:, None] * shared
-    following[context, said] += n - discount * tables
-    following /= (STRENGTH + np.bincount(context, n, width))[:, None]
-
-    few = {size: count for size, count in seen if size < least}
-    return LanguageModel(
-        numbers, np.log10(following).astype(np.float32), least,
-        sum(size * n for size, n in seen), sum(n for _, n in seen),
-        sum(size * n for size, n in few.items()), sum(few.values()), _discount(few.get(1, 0), few.get(2, 0)),
+    size = words.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("trained") > 0)).first()
+    train_tokens, train_words = size
+    even = 1 / (train_words + 1)
+
+    def by_word(rows: DataFrame, tables: Column) -> DataFrame:
+        """(key, opened, n): tables in the restaurant of each word, and those that serve it."""
+        sides = [rows.groupBy(F.col(side).alias("key")).agg(F.sum(tables).alias(name)) for side, name in (("context", "opened"), ("word", "served"))]
+        return sides[0].join(sides[1], "key", "full").na.fill(0.0)
+
+    # a single customer has one table whatever is drawn
+    single = stage_parquet(by_word(pairs.where("n = 1"), F.lit(1.0)), "single-pairs")
+    dishes = pairs.where("n > 1").withColumn("total", F.lit(0))
+
+    def restaurants(dishes: DataFrame, tables: Column, turn: int) -> DataFrame:
+        """(key, opens, shared): weight of new tables in each restaurant, and shared probabilities."""
+        found = single.unionByName(by_word(dishes, tables)).groupBy("key").agg(F.sum("opened").alias("opened"), F.sum("served").alias("served"))
+        found = found.withColumn("n", F.ceil("served").cast("bigint"))
+        pull = (STRENGTH + discount * train_words) * even
+        found = _drawn(found.withColumn("word", F.col("key")).withColumn("pull", F.lit(pull)), discount, turn)
+        found = stage_parquet(found.drop("word"), "restaurants")
+        customers, shared = found.agg(F.coalesce(F.sum("served"), F.lit(0.0)), F.coalesce(F.sum("tables"), F.lit(0))).first()
+        rest = (STRENGTH + discount * shared) * even
+        return found.select(
+            "key", (STRENGTH + discount * F.col("opened")).alias("opens"),
+            ((F.col("served") - discount * F.col("tables") + rest) / (STRENGTH + customers)).alias("shared"),
+        ), rest / (STRENGTH + customers)
+
+    def seated(rows: DataFrame, state: DataFrame) -> DataFrame:
+        rows = rows.join(state.select(F.col("key").alias("context"), "opens"), "context")
+        return rows.join(state.select(F.col("key").alias("word"), "shared"), "word").withColumn("pull", F.col("opens") * F.col("shared")).drop("opens", "shared")
+
+    # the expected number of tables grows as a power of the customers
+    state, unseen = restaurants(dishes, F.pow("n", F.lit(discount)), 0)
+    for turn in range(1, SETTLE + AVERAGED + 1):
+        dishes = _drawn(seated(dishes, state), discount, turn)
+        if turn > SETTLE:
+            dishes = dishes.withColumn("total", F.col("total") + F.col("tables").cast("int"))
+        dishes = stage_parquet(dishes, "seatings")
+        if turn < SETTLE + AVERAGED:
+            state, unseen = restaurants(dishes, F.col("tables").cast("double"), turn)
+    average = F.col("total") / AVERAGED
+    state, unseen = restaurants(dishes, average, turn + 1)
+    tables = pairs.where("n = 1").select("context", "word", "n", F.lit(1.0).alias("tables"))
+    tables = tables.unionByName(dishes.select("context", "word", "n", average.alias("tables")))
+    gains = seated(tables, state).select(
+        "context", "word", F.log10(1 + (F.col("n") - discount * F.col("tables")) / F.col("pull")).cast("float").alias("gain")
+    )
+    words = words.withColumn("key", F.xxhash64("word")).join(state, "key", "left").select(
+        "word", "trained", "total", "key", F.log10(F.coalesce("shared", F.lit(unseen))).alias("shared"),
+        F.log10(F.coalesce("opens", F.lit(STRENGTH)) / (STRENGTH + F.col("trained"))).alias("left"),
     )
+    return LanguageModel(stage_parquet(words, "model-words"), gains, train_tokens, train_words, unseen)
 
 
 def _discount(once: int, twice: int) -> float:
@@ -248,55 +273,52 @@ def score_texts(docs: DataFrame, text: str = "text", held_out: str = "held_out")
     model = fit_language_model(rows, words)
 
     sizes = [(row["total"], row["n"]) for row in words.groupBy("total").agg(F.count(F.lit(1)).alias("n")).collect()]
-    # a word of the lexicon is never rare, so its count is always at hand
-    common = (F.col("total") >= count_from(sizes, HEAD)) | (F.col("trained") >= model.lexicon_from)
-    head = words.where(common).select("word", "trained").toArrow()
-    counts = dict(zip(head.column("word").to_pylist(), head.column("trained").to_pylist()))
-    known = docs.sparkSession.sparkContext.broadcast((counts, vars(model)))
+    common = F.col("total") >= count_from(sizes, HEAD)
+    own = (F.col("shared") + F.col("left")).alias("own")
+    head = model.words.where(common).select("word", "trained", own).toArrow()
+    figures = dict(zip(head.column("word").to_pylist(), zip(head.column("trained").to_pylist(), head.column("own").to_pylist())))
+    known = docs.sparkSession.sparkContext.broadcast(figures)
+    add_one = 1 / (model.train_tokens + model.train_words + 1)
     kind = rows.schema["row"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, fields = known.value
-        model = LanguageModel(**fields)
-        rare = len(model.numbers) - 1
+        figures, missing = known.value, (-1, 0.0)
         for part in slices(batches, "text"):
             said = [tokens(text) for text in text_bytes(part.column("text"))]
             lengths = np.array([len(text) for text in said], np.int64)
             flat = [word for text in said for word in text]
-            trained = np.fromiter((counts.get(word, -1) for word in flat), np.int64, len(flat))
-            number = np.fromiter((model.numbers.get(word, rare) for word in flat), np.int64, len(flat))
-            before = np.concatenate([[rare + 1], number[:-1]])
+            found = np.array([figures.get(word, missing) for word in flat], np.float64).reshape(-1, 2)
+            trained, own = found[:, 0], found[:, 1]
             held = trained >= 0
-            base = np.where(held, np.log10(model.base(np.maximum(trained, 0))), 0.0)
-            own = np.where(held & (number == rare), np.log10(model.rare(np.maximum(trained, 0))), 0.0)
+            base = np.where(held, np.log10((np.maximum(trained, 0) + 1) * add_one), 0.0)
             ends = np.concatenate([[0], np.cumsum(segment_sums(~held, lengths))]).astype(np.int32)
             others = pa.array([flat[at] for at in np.flatnonzero(~held)], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("row"), pa.array(lengths), pa.array(segment_sums(trained > 0, lengths).astype(np.int64)),
                     pa.array(segment_sums(base, lengths)),
-                    pa.array(segment_sums(own + model.following[before, number], lengths)),
-                    pa.ListArray.from_arrays(ends, others),
+                    pa.array(segment_sums(own, lengths)),
+                    pa.ListArray.from_arrays(ends, others), part.column("said"),
                 ],
-                names=["row", "n_tokens", "n_known", "base_score", "score", "others"],
+                names=["row", "n_tokens", "n_known", "base_score", "score", "others", "said"],
             )
 
-    schema = f"row {kind}, n_tokens bigint, n_known bigint, base_score double, score double, others array<binary>"
+    schema = f"row {kind}, n_tokens bigint, n_known bigint, base_score double, score double, others array<binary>, said array<bigint>"
     # the number is fixed once the table is written
     scored = stage_parquet(
-        rows.select("row", "text").mapInArrow(score, schema).withColumn("id", F.monotonically_increasing_id()), "scored-texts"
+        rows.select("row", "text", hashed_tokens("text").alias("said")).mapInArrow(score, schema).withColumn("id", F.monotonically_increasing_id()), "scored-texts"
     )
     # words whose counts were not at hand get them by a join, and each text the sum over its own
     seen = F.coalesce("trained", F.lit(0))
-    rare = F.when(seen > 0, seen - model.rare_discount).otherwise(STRENGTH + model.rare_discount * model.rare_words)
-    others = scored.select("id", F.explode("others").alias("word")).join(words.where(~common).select("word", "trained"), "word", "left")
+    others = scored.select("id", F.explode("others").alias("word")).join(model.words.where(~common).select("word", "trained", own), "word", "left")
     others = others.groupBy("id").agg(
         F.count_if(seen > 0).alias("more_known"), F.sum(F.log10(model.base(seen))).alias("more_base"),
-        F.sum(F.log10(rare / (STRENGTH + model.rare_tokens))).alias("more_score"),
+        F.sum("own").alias("more_score"),
     )
+    gains = scored.select("id", each_pair("said")).join(model.pairs, ["context", "word"]).groupBy("id").agg(F.sum("gain").alias("gain"))
     zero = lambda name: F.coalesce(name, F.lit(0))
-    return scored.drop("others").join(others, "id", "left").select(
+    return scored.drop("others", "said").join(others, "id", "left").join(gains, "id", "left").select(
         "row.*", "n_tokens", (F.col("n_known") + zero("more_known")).alias("n_known"),
         F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base_score") + zero("more_base")).alias("base_score"), (F.col("score") + zero("more_score")).alias("score"),
+        (F.col("base_score") + zero("more_base")).alias("base_score"), (F.col("score") + zero("more_score") + zero("gain")).alias("score"),
     )

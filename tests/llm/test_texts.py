@@ -110,19 +110,30 @@ def test_mixing_reaches_the_targets(spark):
 
 
 def test_language_model_is_a_distribution(spark, monkeypatch):
-    monkeypatch.setattr(L, "LEXICON", 3)
     monkeypatch.setattr(L, "HEAD", 4)
-    texts = ["a b a b c", "A b d", "a b e f", "a x", None, "", "new words a b"]
-    docs = spark.createDataFrame([(i, t, i == 6) for i, t in enumerate(texts)], "doc_id bigint, text string, held_out boolean")
-    words = L.count_words(docs)
-    model = L.fit_language_model(docs, words)
-    following = 10.0 ** model.following
-    assert np.allclose(following.sum(axis=1), 1, atol=1e-4)
-    counts = np.array([r["trained"] for r in words.collect()])
-    rare = counts[(counts > 0) & (counts < model.lexicon_from)]
-    assert np.isclose(model.rare(rare).sum() + model.rare(np.zeros(1))[0], 1)
+    texts = ["a b a b c", "A b d", "a b e f", "a x", None, "", "new words a b", "d e", "e d"]
+    docs = spark.createDataFrame([(i, t, i >= 6) for i, t in enumerate(texts)], "doc_id bigint, text string, held_out boolean")
+    model = L.fit_language_model(docs, L.count_words(docs))
+    words = {r["key"]: r for r in model.words.where("trained > 0").collect()}
+    gains = {(r["context"], r["word"]): r["gain"] for r in model.pairs.collect()}
+    for context, row in words.items():
+        after = [10 ** (row["left"] + w["shared"] + gains.get((context, word), 0)) for word, w in words.items()]
+        assert np.isclose(sum(after) + 10 ** row["left"] * model.unseen, 1, atol=1e-4)
     found = {r["doc_id"]: r for r in L.score_texts(docs).collect()}
     assert found[6]["n_tokens"] == 5 and found[6]["n_known"] == 3 and found[4]["n_tokens"] == 1
     assert found[4]["score"] == found[5]["score"] < 0
+    # rare words tell what follows them: "d e" has the words of "e d", but only its end after "e" is new
+    assert found[7]["base_score"] == pytest.approx(found[8]["base_score"]) and found[7]["score"] != pytest.approx(found[8]["score"])
     assert L.score_texts(docs.limit(0)).count() == 0
     assert L.score_texts(docs.withColumn("held_out", F.lit(True))).count() == len(texts)
+
+
+def test_tables_follow_their_distribution(monkeypatch):
+    random = np.random.default_rng(1)
+    cases = [(n, pull, discount) for n in (2, 50, 400) for pull in (0.01, 1.0, 40.0) for discount in (0.3, 0.9)]
+    drawn = [L.draw_tables(np.full(20_000, n), np.full(20_000, pull), discount, random).mean() for n, pull, discount in cases]
+    monkeypatch.setattr(L, "TABULATED", 400)
+    L._partitions.cache_clear()
+    exact = [(L._shares(np.array([n]), np.array([pull]), discount) @ np.arange(401))[0] for n, pull, discount in cases]
+    L._partitions.cache_clear()
+    assert np.allclose(drawn, exact, rtol=0.03)
