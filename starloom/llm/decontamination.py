@@ -201,7 +201,9 @@ def is_contaminated(words_a_hit: int = 20) -> Column:
     return (F.col("n_hit") > 0) & (F.col("n_hit") * words_a_hit >= F.col("n_words"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without those that ``is_contaminated`` tells, by their keys."""
-    found = contamination(docs, items, key, text).where(is_contaminated()).select(F.col(f"`{key}`").alias("_found")).distinct()
-    return docs.join(found, docs[key].eqNullSafe(found["_found"]), "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without those that ``is_contaminated`` tells; keys may be null or repeated."""
+    # the number is fixed once the table is written
+    rows = stage_parquet(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered-documents")
+    found = contamination(rows, items, "_number", text).where(is_contaminated()).select("_number")
+    return rows.join(found, "_number", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -46,3 +46,10 @@ def test_drops_contaminated_only(spark, documents):
     assert sorted(r["doc_id"] for r in drop_contaminated(docs, items).collect()) == [1, 2]
     assert drop_contaminated(docs, items.limit(0)).count() == 3
     assert drop_contaminated(docs.limit(0), items).count() == 0
+
+
+def test_clean_documents_share_keys_with_contaminated_ones(spark):
+    item = " ".join(f"w{i}" for i in range(20))
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (7, item), (7, "clean too")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    assert sorted(r["text"] for r in drop_contaminated(docs, items).collect()) == ["clean", "clean too"]
