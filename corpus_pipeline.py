@@ -2,8 +2,8 @@
 
 Each stage takes the documents that the one before it kept and returns those that it keeps:
 good ones, then harmless ones, then one of each group of near duplicates, then those without
-benchmark passages.  The last stage adds how often to read each document for the languages to
-reach their target weights.  Every stage's result is stored before the next one reads it.
+benchmark passages.  The last stage drops and repeats documents so that the languages reach
+their target weights.  Every stage's result is stored before the next one reads it.
 """
 
 from __future__ import annotations
@@ -41,9 +41,10 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
-def add_rates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with the rates that give the languages their target weights."""
-    return mix_to_targets(docs, docs.withColumn("domain", F.col("lang")), LANGUAGE_WEIGHTS)
+def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Each document as many times as gives the languages their target weights."""
+    mixed = mix_to_targets(docs, docs.withColumn("domain", F.col("lang")), LANGUAGE_WEIGHTS).where("copies > 0")
+    return mixed.select("*", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
 
 
 STAGES = [
@@ -51,7 +52,7 @@ STAGES = [
     ("toxicity", keep_harmless),
     ("near duplicates", keep_distinct),
     ("benchmark passages", keep_uncontaminated),
-    ("mixing", add_rates),
+    ("mixing", mix_languages),
 ]
 
 
