@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import contamination, is_contaminated
-from starloom.llm.fingerprints import edit_study
+from starloom.llm.fingerprints import edit_study, within_radius
 from starloom.llm.language_id import fit_profiles
 from starloom.llm.language_model import score_texts
 from starloom.llm.mixing import mix_to_targets
@@ -16,6 +16,7 @@ from starloom.llm.quality_classifier import QualityModel, fit_quality
 from starloom.llm.tables import corpus_table, in_fold
 from starloom.llm.toxicity import ToxicityModel, fit_toxicity
 from starloom.llm.url_filter import filter_urls
+from starloom.sources.workspace import stage_parquet
 
 #: Scores from which a document counts as good, and as toxic.
 LEAST_QUALITY, LEAST_TOXICITY = 0.7, 0.3
@@ -99,8 +100,20 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited version, and how near they are."""
-    return edit_study(corpus_table(spark, folder, "documents").select("doc_id", "text"))
+    """Fingerprints of every document and of an edited version, and how near they are.
+
+    ``n_near`` counts the other fingerprints of the corpus within three bits, for documents whose
+    key is divisible by 100; for all others it is null.
+    """
+    found = stage_parquet(edit_study(corpus_table(spark, folder, "documents").select("doc_id", "text")), "fingerprints")
+    number = F.conv("fingerprint", 16, -10).cast("bigint").alias("fingerprint")
+    asks = F.col("doc_id") % 100 == 0
+    near = within_radius(found.where(asks).select(number), found.select(number)).groupBy("asked").agg(
+        F.count_if(F.col("distance") > 0).alias("n_near")
+    )
+    counted = found.where(asks).select("doc_id", "fingerprint", number.alias("asked")).join(near, "asked")
+    counted = counted.select("doc_id", "fingerprint", "n_near").distinct()
+    return found.join(counted, ["doc_id", "fingerprint"], "left").select(*found.columns, "n_near")
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
