@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import contamination, is_contaminated
+from starloom.llm.embedding_duplicates import link_embeddings
 from starloom.llm.fingerprints import edit_study, within_radius
 from starloom.llm.language_id import fit_profiles
 from starloom.llm.language_model import score_texts
@@ -14,6 +15,7 @@ from starloom.llm.near_duplicates import group_near_duplicates
 from starloom.llm.page_text import extract_text
 from starloom.llm.quality_classifier import QualityModel, fit_quality
 from starloom.llm.tables import corpus_table, in_fold
+from starloom.llm.target_sampling import sample_towards
 from starloom.llm.toxicity import ToxicityModel, fit_toxicity
 from starloom.llm.url_filter import filter_urls
 from starloom.sources.workspace import stage_parquet
@@ -133,3 +135,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under word frequencies and under the language model."""
     docs = corpus_table(spark, folder, "documents")
     return score_texts(docs.select("doc_id", in_fold("doc_id", 7, 2).alias("held_out"), "text"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark's language."""
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    drawn = sample_towards(docs, corpus_table(spark, folder, "benchmark"), keep_text=False)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near duplicates every embedding has, and the group it belongs to."""
+    return link_embeddings(corpus_table(spark, folder, "embeddings"))
