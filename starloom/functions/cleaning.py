@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starloom.functions.text import strip
-from starloom.rules import GUEST_CUSTOMER_ID, MISSING_TEXT, UNKNOWN_DESCRIPTION
-
-# Raw InvoiceDate layouts, tried in this order: month first whenever both fit.
-SLASH_LAYOUT = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}(:\d{2})?$"  # M/d/yyyy H:mm[:ss] or d/M/yyyy H:mm
-ISO_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"  # yyyy-MM-dd HH:mm:ss
-
+from starloom.rules import DATE_LAYOUTS, GUEST_CUSTOMER_ID, MISSING_TEXT, UNKNOWN_DESCRIPTION
 
 def customer_number(col: Column) -> Column:
     """The customer number truncated toward zero as integer text; null if absent or not a number."""
@@ -48,33 +45,40 @@ def date_parts(col: Column) -> Column:
     return F.split(F.trim(col), r"[^0-9]+")
 
 
-def invoice_ts_from_parts(text: Column, parts: Column) -> Column:
-    """Wall-clock invoice time without a zone, or null when no layout fits.
+_DATE_FIELDS = re.compile(r"yyyy|MM?|dd?|HH?|mm|ss")
+
+
+def layout_pattern(layout: str) -> tuple[str, list[str]]:
+    """A date layout as a regular expression, and the field that each digit group holds.
 
-    Tries M/d/yyyy H:mm[:ss], then d/M/yyyy H:mm (only when month-first is not a valid
-    date), then yyyy-MM-dd HH:mm:ss.  Built from the digit groups with
-    try_make_timestamp_ntz, so no session time zone or daylight-saving gap can move a
-    value.  ``text`` is the raw value, ``parts`` its ``date_parts``; pass them as
-    columns computed once, since every branch reads them.
+    One letter stands for one or two digits, several for exactly as many.
     """
-    t = F.trim(text)
+    fields = [name[0] for name in _DATE_FIELDS.findall(layout)]
+    digits = _DATE_FIELDS.sub(lambda f: r"\d{1,2}" if len(f[0]) == 1 else rf"\d{{{len(f[0])}}}", re.sub(r"[.*+?^$()|\\]", r"\\\g<0>", layout))
+    # brackets left in the pattern are those of optional parts
+    return "^" + digits.replace("[", "(?:").replace("]", ")?") + "$", fields
 
-    def p(i):
-        return parts.getItem(i).cast("int")
 
-    n = F.size(parts)
-    seconds = F.when(n > 5, p(5)).otherwise(F.lit(0))
-    month_first = F.try_make_timestamp_ntz(p(2), p(0), p(1), p(3), p(4), seconds)
-    day_first = F.when(n == 5, F.try_make_timestamp_ntz(p(2), p(1), p(0), p(3), p(4), F.lit(0)))
-    iso = F.try_make_timestamp_ntz(p(0), p(1), p(2), p(3), p(4), p(5))
-    return (
-        F.when(t.rlike(SLASH_LAYOUT), F.coalesce(month_first, day_first))
-        .when(t.rlike(ISO_LAYOUT), iso)
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
-    )
+def invoice_ts_from_parts(text: Column, parts: Column, layouts=DATE_LAYOUTS) -> Column:
+    """Wall-clock invoice time without a zone under the first layout that fits, or null.
+
+    A layout fits if the text has its form and is a valid date; a time that is left out is
+    midnight.  Built from the digit groups with try_make_timestamp_ntz, so no session time zone
+    or daylight-saving gap can move a value.  ``text`` is the raw value, ``parts`` its
+    ``date_parts``; pass them as columns computed once, since every layout reads them.
+    """
+    trimmed, found = F.trim(text), []
+    for layout in layouts:
+        pattern, fields = layout_pattern(layout)
+
+        def field(name: str) -> Column:
+            value = F.get(parts, F.lit(fields.index(name))).try_cast("int") if name in fields else F.lit(None).cast("int")
+            return value if name in "yMd" else F.coalesce(value, F.lit(0))
+
+        found.append(F.when(trimmed.rlike(pattern), F.try_make_timestamp_ntz(*[field(name) for name in "yMdHms"])))
+    return F.coalesce(*found)
 
 
 def line_total(quantity: Column, unit_price: Column) -> Column:
     """Signed quantity times the exact, unrounded unit price (decimal(29,6))."""
     return quantity.cast("decimal(10,0)") * unit_price
-

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import cleaning as C
 from starloom.functions.text import null_if_token
-from starloom.rules import NULL_TOKENS
+from starloom.rules import DATE_LAYOUTS, NULL_TOKENS
 from starloom.schemas import RAW_COLUMNS
 
 
@@ -16,7 +16,8 @@ def nullify_tokens(raw: DataFrame, tokens=NULL_TOKENS, columns=RAW_COLUMNS) -> D
     return raw.withColumns({c: null_if_token(F.col(c), tokens) for c in columns})
 
 
-def clean_invoice_lines(raw: DataFrame, strict: bool = True, keep=(), tokens=NULL_TOKENS) -> DataFrame:
+def clean_invoice_lines(raw: DataFrame, strict: bool = True, keep=(), tokens=NULL_TOKENS,
+                        layouts=DATE_LAYOUTS) -> DataFrame:
     """Type and normalise every raw line; nothing is dropped and repeats stay.
 
     ``raw`` has ``src_order`` and the eight text export columns.  Output columns:
@@ -29,7 +30,8 @@ def clean_invoice_lines(raw: DataFrame, strict: bool = True, keep=(), tokens=NUL
     when the column is computed; otherwise they come out as null for validation, prices keep
     up to 22 digits before the point for range checks, and ``unreadable_price`` marks lines
     with a price that is no number.
-    ``keep`` names extra raw columns to carry along (for example ``src_file``).
+    ``keep`` names extra raw columns to carry along (for example ``src_file``),
+    and ``layouts`` the forms that dates may have, the first that fits counting.
     """
     # Each step is its own projection so that values read by several expressions (the
     # date's digit groups, the parsed date, quantity and price) are computed once per row.
@@ -40,7 +42,7 @@ def clean_invoice_lines(raw: DataFrame, strict: bool = True, keep=(), tokens=NUL
         C.normalize_code(F.col("StockCode")).alias("stock_code"),
         C.normalize_description(F.col("Description")).alias("description"),
         C.parse_quantity(F.col("Quantity")).alias("quantity"),
-        C.invoice_ts_from_parts(F.col("InvoiceDate"), F.col("_date_parts")).alias("invoice_ts"),
+        C.invoice_ts_from_parts(F.col("InvoiceDate"), F.col("_date_parts"), layouts).alias("invoice_ts"),
         C.parse_price(F.col("UnitPrice"), 18 if strict else 28).alias("unit_price"),
         C.normalize_customer_id(F.col("CustomerID")).alias("customer_id"),
         C.normalize_code(F.col("Country")).alias("country"),

@@ -1,8 +1,9 @@
 """Warehouse loads: full rebuild, incremental insert-only merge, fact reload, monthly backfill.
 
 Every load validates the input and every table rule before its first write; a failed
-validation raises ``LoadValidationError`` and leaves the stored tables as they were.  The
-cleaned, key-mapped lines are staged once in src_order and feed all three facts.
+validation raises ``LoadValidationError`` and leaves the stored tables as they were.  All tables
+that a load writes become visible together, as one version of the warehouse.  The cleaned,
+key-mapped lines are staged once in src_order and feed all three facts.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from starloom.operators.cleaning import clean_invoice_lines
 from starloom.operators.facts import RoutedLines, map_surrogate_keys
 from starloom.rules import FEE_CODES, TEXT_LIMITS, TOTAL_AMOUNT_PRECISION, UNIT_PRICE_PRECISION
 from starloom.schemas import DIMENSIONS, FACTS, TABLES
-from starloom.sources.tables import read_table, write_table
+from starloom.sources.tables import NextVersion, read_table, write_table
 from starloom.sources.workspace import discard, stage, stage_parquet
 
 
@@ -78,7 +79,7 @@ def _routing_checks(fee_codes, facts=ALL_FACTS) -> dict:
     }
 
 
-def _dimension_checks(dims: dict[str, DataFrame]) -> list[str]:
+def dimension_problems(dims: dict[str, DataFrame]) -> list[str]:
     """Nulls in required columns, repeated keys and over-long text in the dimensions to write.
 
     All tables are checked in one job: each contributes one row of counts.
@@ -101,7 +102,7 @@ def _dimension_checks(dims: dict[str, DataFrame]) -> list[str]:
     return [f"{r['problem']} ({r['rows']} rows)" for r in found]
 
 
-def _raise_if(problems: list[str]) -> None:
+def raise_if(problems: list[str]) -> None:
     if problems:
         raise LoadValidationError("load rejected, no table changed: " + "; ".join(problems))
 
@@ -117,21 +118,22 @@ def build_star(spark: SparkSession, clean: DataFrame, dims: dict[str, DataFrame]
                          carry=carry)
     log.info("%d invoice lines read", routed.input_lines)
     problems = [f"{v} lines: {k}" for k, v in routed.check_totals().items() if v]
-    _raise_if(problems)
+    raise_if(problems)
     return Star(dims, routed)
 
 
-def _observed_write(df: DataFrame, warehouse: str, name: str, mode: str, amount: bool) -> tuple[int, Decimal | None]:
+def observed_write(version: NextVersion, df: DataFrame, name: str, mode: str, amount: bool) -> tuple[int, Decimal | None]:
+    """Write a table of ``version``; returns its new rows and, if asked for, their total amount."""
     obs = Observation(f"write_{name}")
     metrics = [F.count(F.lit(1)).alias("rows")]
     if amount:
         metrics.append(F.sum("total_amount").alias("amount"))
-    write_table(df.observe(obs, *metrics), warehouse, name, mode)
+    version.write(df.observe(obs, *metrics), name, mode)
     got = obs.get
     return got["rows"], got.get("amount") if amount else None
 
 
-def _discard_staged(clean: DataFrame, star: Star) -> None:
+def discard_staged(clean: DataFrame, star: Star) -> None:
     """Delete a load's staged lines once its tables are written."""
     discard(star.routed.staged)
     discard(clean)
@@ -158,15 +160,16 @@ def full_load(spark: SparkSession, raw: DataFrame, warehouse: str, fee_codes=FEE
         "dim_product": D.dim_product(clean, fee_codes=fee_codes),
     }
     star = build_star(spark, clean, dims, fee_codes)
-    _raise_if(_dimension_checks(dims))
+    raise_if(dimension_problems(dims))
     report = []
-    for spec in DIMENSIONS:
-        rows, _ = _observed_write(dims[spec.name], warehouse, spec.name, "overwrite", False)
-        report.append((spec.name, rows, None))
-    for spec in FACTS:
-        rows, amount = _observed_write(star.facts[spec.name], warehouse, spec.name, "overwrite", True)
-        report.append((spec.name, rows, amount if amount is not None else Decimal("0.00")))
-    _discard_staged(clean, star)
+    with NextVersion(spark, warehouse, fresh=True) as version:
+        for spec in DIMENSIONS:
+            rows, _ = observed_write(version, dims[spec.name], spec.name, "overwrite", False)
+            report.append((spec.name, rows, None))
+        for spec in FACTS:
+            rows, amount = observed_write(version, star.facts[spec.name], spec.name, "overwrite", True)
+            report.append((spec.name, rows, amount if amount is not None else Decimal("0.00")))
+    discard_staged(clean, star)
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -178,18 +181,19 @@ def reload_facts(spark: SparkSession, raw: DataFrame, warehouse: str, fee_codes=
     Returns (table_name, rows_loaded, amount_total).
     """
     clean = stage_parquet(clean_invoice_lines(raw, strict=False), "clean-lines")
-    star = build_star(spark, clean, _stored_dims(spark, warehouse), fee_codes)
     report = []
-    for spec in FACTS:
-        rows, amount = _observed_write(star.facts[spec.name], warehouse, spec.name, "overwrite", True)
-        report.append((spec.name, rows, amount if amount is not None else Decimal("0.00")))
-    _discard_staged(clean, star)
+    with NextVersion(spark, warehouse) as version:
+        star = build_star(spark, clean, stored_dims(spark, warehouse), fee_codes)
+        for spec in FACTS:
+            rows, amount = observed_write(version, star.facts[spec.name], spec.name, "overwrite", True)
+            report.append((spec.name, rows, amount if amount is not None else Decimal("0.00")))
+    discard_staged(clean, star)
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows_loaded", T.LongType()),
                            T.StructField("amount_total", T.DecimalType(22, 2))])
     return spark.createDataFrame(report, schema)
 
 
-def _stored_dims(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+def stored_dims(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """Stored dimensions; only a table that does not exist reads as empty."""
     return {spec.name: read_table(spark, warehouse, spec, missing_ok=True) for spec in DIMENSIONS}
 
@@ -206,6 +210,14 @@ def new_dimension_rows(spark: SparkSession, clean: DataFrame, stored: dict[str,
     }
 
 
+def extend_star(spark: SparkSession, clean: DataFrame, stored: dict[str, DataFrame],
+                fee_codes=FEE_CODES) -> tuple[Star, dict[str, DataFrame]]:
+    """The lines mapped to the stored dimensions and their new members, and these members."""
+    new_rows = new_dimension_rows(spark, clean, stored, fee_codes)
+    raise_if(dimension_problems(new_rows))
+    return build_star(spark, clean, {name: M.merged(stored[name], new_rows[name]) for name in stored}, fee_codes), new_rows
+
+
 INCREMENTAL_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("rows_added", T.LongType()),
      T.StructField("rows_total", T.LongType())]
@@ -220,20 +232,18 @@ def incremental_load(spark: SparkSession, raw: DataFrame, warehouse: str, fee_co
     Returns (table_name, rows_added, rows_total).
     """
     clean = stage_parquet(clean_invoice_lines(raw, strict=False), "clean-lines")
-    stored = _stored_dims(spark, warehouse)
-    stored_counts = {name: df.count() for name, df in stored.items()}
-    new_rows = new_dimension_rows(spark, clean, stored, fee_codes)
-    _raise_if(_dimension_checks(new_rows))
-    merged = {name: M.merged(stored[name], new_rows[name]) for name in stored}
-    star = build_star(spark, clean, merged, fee_codes)
     report = []
-    for spec in DIMENSIONS:
-        added, _ = _observed_write(new_rows[spec.name], warehouse, spec.name, "append", False)
-        report.append((spec.name, added, stored_counts[spec.name] + added))
-    for spec in FACTS:
-        rows, _ = _observed_write(star.facts[spec.name], warehouse, spec.name, "overwrite", True)
-        report.append((spec.name, rows, rows))
-    _discard_staged(clean, star)
+    with NextVersion(spark, warehouse) as version:
+        stored = stored_dims(spark, warehouse)
+        star, new_rows = extend_star(spark, clean, stored, fee_codes)
+        for spec in DIMENSIONS:
+            before = stored[spec.name].count()
+            added, _ = observed_write(version, new_rows[spec.name], spec.name, "append", False)
+            report.append((spec.name, added, before + added))
+        for spec in FACTS:
+            rows, _ = observed_write(version, star.facts[spec.name], spec.name, "overwrite", True)
+            report.append((spec.name, rows, rows))
+    discard_staged(clean, star)
     return spark.createDataFrame(report, INCREMENTAL_SCHEMA)
 
 
@@ -259,7 +269,7 @@ def append_new_members(spark: SparkSession, raw: DataFrame, warehouse: str, tabl
     clean = clean_invoice_lines(raw)
     stored = read_table(spark, warehouse, table, missing_ok=True)
     new_rows = _NEW_ROWS[table](spark, clean, stored, fee_codes)
-    _raise_if(_dimension_checks({table: new_rows}))
+    raise_if(dimension_problems({table: new_rows}))
     write_table(new_rows, warehouse, table, mode="append")
     return read_table(spark, warehouse, table)
 

@@ -18,7 +18,7 @@ from starloom.plans.backfill import monthly_backfill
 from starloom.plans.warehouse import build_star, full_load, reload_facts as _reload
 from starloom.schemas import FACT_SALES
 from starloom.sources.layout import read_clustered, write_clustered
-from starloom.sources.tables import read_table, table_path, write_table
+from starloom.sources.tables import read_table, write_table
 from starloom.sources.workspace import new_run_dir, stage_parquet
 
 STORED = ("dw_customer", "dw_product", "dw_country", "dw_date")
@@ -95,7 +95,7 @@ def monthly_backfill_with_restart(spark: SparkSession, folder: str) -> DataFrame
 
 def cluster_fact_tables(spark: SparkSession, folder: str) -> DataFrame:
     """fact_sales written in date_key ranges, sorted by date_key and invoice_no, read back."""
-    path = table_path(new_run_dir(spark, "clustered"), "fact_sales")
+    path = new_run_dir(spark, "clustered") + "/fact_sales"
     write_clustered(_star(spark, folder, "fact_sales").facts["fact_sales"], path)
     return read_clustered(spark, path, FACT_SALES.schema)
 

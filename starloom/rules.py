@@ -43,6 +43,15 @@ FOUND_TYPE = "Found"
 # Raw values that mean "no value" in the exports (besides the empty field).
 NULL_TOKENS = ("NA", "N/A", "NULL", "null", "nan", "NaN", "None", "n/a", "#N/A", "<NA>")
 
+# Layouts of InvoiceDate in the order they are tried, so month first whenever both fit.  Letters
+# are those of Spark's date patterns; a part in brackets may be absent, and so may a time of day.
+DATE_LAYOUTS = ("M/d/yyyy H:mm[:ss]", "d/M/yyyy H:mm", "yyyy-MM-dd HH:mm:ss")
+# Layouts that deliveries from more than one export program use.
+DELIVERY_DATE_LAYOUTS = (
+    "M/d/yyyy[ H:mm[:ss]]", "M/d/yyyyTH:mm[:ss]", "d/M/yyyy[ H:mm[:ss]]", "d/M/yyyyTH:mm[:ss]",
+    "yyyy-MM-dd[ H:mm[:ss]]", "yyyy-MM-ddTH:mm[:ss]",
+)
+
 # Fill values of the cleaning step.
 UNKNOWN_DESCRIPTION = "UNKNOWN"
 GUEST_CUSTOMER_ID = "-1"

@@ -1,7 +1,7 @@
 """Monthly backfill: a stopped and resumed run ends exactly like an uninterrupted one."""
 
 from starloom.plans.backfill import completed_months, monthly_backfill
-from starloom.sources.tables import read_stored
+from starloom.sources.tables import read_table
 
 COLS = "src_order long, src_file string, InvoiceNo string, StockCode string, Description string, " \
        "Quantity string, InvoiceDate string, UnitPrice string, CustomerID string, Country string"
@@ -22,7 +22,7 @@ TABLES = ("dim_date", "dim_time", "dim_country", "dim_customer", "dim_product",
 def _state(spark, warehouse):
     out = {}
     for name in TABLES:
-        df = read_stored(spark, f"{warehouse}/{name}")
+        df = read_table(spark, warehouse, name)
         out[name] = sorted(tuple(r) for r in df.collect())
     return out
 
