@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators import approximate as A
 from starloom.operators import dimensions as D
@@ -10,8 +11,10 @@ from starloom.operators import profiling as P
 from starloom.operators import reports as R
 from starloom.operators.facts import route_facts_summary as _route_summary
 from starloom.operators.facts import route_flags
+from starloom.operators.returns import match_returns
 from starloom.operators.views import adjustment_view, sales_view
 from starloom.plans import inputs as I
+from starloom.rules import GUEST_CUSTOMER_ID
 
 
 def net_revenue_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,3 +190,8 @@ def weekly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next four weeks' units per product: the median of its last twelve weeks."""
     from starloom.operators.forecast import forecast_weekly_demand, weekly_units
     return forecast_weekly_demand(weekly_units(I.sales(spark, folder)))
+
+
+def match_cancellations_to_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The original sale behind each returned line of an identified customer."""
+    return match_returns(I.sales(spark, folder).filter(F.col("customer_id") != GUEST_CUSTOMER_ID))
