@@ -1,7 +1,10 @@
 """Monthly backfill: a stopped and resumed run ends exactly like an uninterrupted one."""
 
+import pytest
+
 from starloom.plans.backfill import completed_months, monthly_backfill
-from starloom.sources.tables import read_table
+from starloom.plans.warehouse import LoadValidationError, incremental_load
+from starloom.sources.tables import init_warehouse, read_table
 
 COLS = "src_order long, src_file string, InvoiceNo string, StockCode string, Description string, " \
        "Quantity string, InvoiceDate string, UnitPrice string, CustomerID string, Country string"
@@ -46,3 +49,38 @@ def test_resume_equals_uninterrupted(spark, tmp_path):
     assert customers == {"-1": 1, "17": 2, "9": 3, "20": 4}
     sales_keys = sorted(r[0] for r in _state(spark, resumed)["fact_sales"])
     assert len(set(sales_keys)) == len(sales_keys)
+
+
+def test_later_deliveries_continue_the_keys(spark, tmp_path):
+    warehouse = str(tmp_path / "wh")
+    months = [spark.createDataFrame(LINES[at : at + 2], COLS) for at in (0, 2, 4)]
+    monthly_backfill(spark, months[0], warehouse)
+    monthly_backfill(spark, months[1], warehouse)
+    incremental_load(spark, months[0].union(months[1]), warehouse)
+    report = monthly_backfill(spark, months[2], warehouse)
+    assert [r["new_customers"] for r in report.orderBy("file_month").collect()] == [2, 1, 1]
+    state = _state(spark, warehouse)
+    for name, rows in state.items():
+        assert len({r[0] for r in rows}) == len(rows), name
+    assert {r[1]: r[0] for r in state["dim_customer"]} == {"-1": 1, "17": 2, "9": 3, "20": 4}
+    assert sorted(r[1] for r in state["fact_sales"]) == ["1", "3", "5"]
+
+
+def test_months_before_a_bad_line_are_loaded(spark, tmp_path):
+    warehouse = str(tmp_path / "wh")
+    bad = [*LINES[:3], (4, "retail_2022_02_shop000.csv", "4", "C", "found", "5", "someday", "0", None, "France"), *LINES[4:]]
+    with pytest.raises(LoadValidationError, match="InvoiceDate"):
+        monthly_backfill(spark, spark.createDataFrame(bad, COLS), warehouse)
+    assert [r["file_month"].month for r in completed_months(spark, warehouse).collect()] == [1]
+    monthly_backfill(spark, spark.createDataFrame(LINES, COLS), warehouse)
+    assert sorted(r[1] for r in _state(spark, warehouse)["fact_sales"]) == ["1", "3", "5"]
+
+
+def test_an_emptied_warehouse_is_filled_again(spark, tmp_path):
+    warehouse = str(tmp_path / "wh")
+    january = spark.createDataFrame(LINES[:2], COLS)
+    for _ in range(2):
+        monthly_backfill(spark, january, warehouse)
+        assert len(_state(spark, warehouse)["fact_sales"]) == 1
+        init_warehouse(spark, warehouse)
+        assert len(_state(spark, warehouse)["fact_sales"]) == 0

@@ -5,7 +5,7 @@ import pytest
 from golden import GOLDEN_CSV, golden_raw
 from starloom.plans.backfill import monthly_backfill
 from starloom.plans.warehouse import (
-    LoadValidationError, append_new_members, full_load, incremental_load, read_warehouse, reload_facts,
+    LoadValidationError, append_new_members, full_load, incremental_load, read_warehouse, reload_facts, run_pipeline,
 )
 from test_backfill import COLS, LINES
 
@@ -62,3 +62,15 @@ def test_reload_looks_up_stored_members(spark, tmp_path):
     unknown = (9, "retail_2022_04_shop000.csv", "9", "A", "mug", "1", "1/9/2022 8:00", "2.00", "99", "UK")
     with pytest.raises(LoadValidationError, match="customer_key"):
         reload_facts(spark, more.union(spark.createDataFrame([unknown], COLS)), warehouse)
+
+
+def test_pipeline_rebuilds_or_keeps_dimensions(spark, tmp_path):
+    warehouse = str(tmp_path / "wh")
+    run_pipeline(spark, spark.createDataFrame(LINES[:4], COLS), warehouse)
+    later = spark.createDataFrame(LINES[4:], COLS)
+    run_pipeline(spark, later, warehouse, keep_dimensions=True)
+    kept = {r["customer_id"]: r["customer_key"] for r in read_warehouse(spark, warehouse)["dim_customer"].collect()}
+    assert kept == {"-1": 1, "17": 2, "9": 3, "20": 4}
+    run_pipeline(spark, later, warehouse)
+    rebuilt = {r["customer_id"]: r["customer_key"] for r in read_warehouse(spark, warehouse)["dim_customer"].collect()}
+    assert rebuilt == {"17": 1, "20": 2} and _buyers(spark, warehouse) == [("5", "17")]
