@@ -15,6 +15,7 @@ from starloom.operators.facts import map_surrogate_keys as _map_keys
 from starloom.operators.facts import mapped_lines
 from starloom.plans import inputs as I
 from starloom.plans.backfill import monthly_backfill
+from starloom.plans import product_names
 from starloom.plans.warehouse import build_star, full_load, reload_facts as _reload
 from starloom.schemas import FACT_SALES
 from starloom.sources.layout import read_clustered, write_clustered
@@ -93,6 +94,11 @@ def monthly_backfill_with_restart(spark: SparkSession, folder: str) -> DataFrame
     return monthly_backfill(spark, I.invoice_lines(spark, folder), new_run_dir(spark, "backfill"))
 
 
+def refresh_product_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in the monthly deliveries and list every change of a product's name."""
+    return product_names.refresh_product_names(spark, I.invoice_lines(spark, folder), new_run_dir(spark, "names"))
+
+
 def cluster_fact_tables(spark: SparkSession, folder: str) -> DataFrame:
     """fact_sales written in date_key ranges, sorted by date_key and invoice_no, read back."""
     path = new_run_dir(spark, "clustered") + "/fact_sales"

@@ -120,20 +120,30 @@ class _Folder:
             raise ConcurrentLoadError(f"version {version} of {self.root} exists")
 
 
+def _read_parts(spark: SparkSession, folder: _Folder, spec: TableSpec, parts: list[str]) -> DataFrame:
+    return spark.read.schema(spec.schema).parquet(*[f"{folder.root}/{part}" for part in parts])
+
+
 class NextVersion:
     """The next state of a warehouse, written table by table and published as a whole.
 
     Use it in a ``with`` statement: leaving it publishes the version, and an error deletes what
-    was written for it.  With ``fresh`` no table of the current version is taken over.
+    was written for it.  With ``fresh`` no table of the current version is taken over.  ``base``
+    names an earlier version to build on instead, which undoes all that came after it.
     """
 
-    def __init__(self, spark: SparkSession, warehouse: str, fresh: bool = False):
-        self._folder = _Folder(spark, warehouse)
-        versions = self._folder.versions()
-        self.number = versions[-1] + 1 if versions else 1
-        self.tables = self._folder.read(versions[-1]) if versions and not fresh else {}
+    def __init__(self, spark: SparkSession, warehouse: str, fresh: bool = False, base: int | None = None):
+        self._spark, self._folder = spark, _Folder(spark, warehouse)
+        last = max(self._folder.versions(), default=0)
+        self.number, self.base = last + 1, last if base is None else base
+        self.tables = self._folder.read(self.base) if self.base and not fresh else {}
         self._written: list[str] = []
 
+    def read(self, table) -> DataFrame:
+        """A table as this version has it so far; one that does not exist is empty."""
+        spec = _spec(table)
+        return _read_parts(self._spark, self._folder, spec, self.tables[spec.name]) if spec.name in self.tables else empty_table(self._spark, spec)
+
     def write(self, df: DataFrame, table, mode: str = "overwrite") -> None:
         """Replace a table or append to it; columns are brought into its declared shape."""
         spec = _spec(table)
@@ -173,7 +183,12 @@ def read_table(spark: SparkSession, warehouse: str, table, missing_ok: bool = Fa
         if missing_ok:
             return empty_table(spark, spec)
         raise FileNotFoundError(f"{warehouse} has no table {spec.name}")
-    return spark.read.schema(spec.schema).parquet(*[f"{folder.root}/{part}" for part in parts])
+    return _read_parts(spark, folder, spec, parts)
+
+
+def current_version(spark: SparkSession, warehouse: str) -> int:
+    """The number of the version that readers see; 0 if there is none."""
+    return max(_Folder(spark, warehouse).versions(), default=0)
 
 
 def write_table(df: DataFrame, warehouse: str, table, mode: str = "overwrite") -> None:

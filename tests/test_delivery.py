@@ -115,3 +115,28 @@ def test_a_stop_after_any_write_loses_and_doubles_nothing(spark, warehouse, monk
 def test_date_layouts(spark, layouts, text, expected):
     row = spark.createDataFrame([(text,)], "t string").withColumn("p", date_parts(F.col("t")))
     assert row.select(invoice_ts_from_parts(F.col("t"), F.col("p"), layouts)).first()[0] == expected
+
+
+def test_replaced_delivery_leaves_no_trace(spark, warehouse, tmp_path):
+    corrected = _lines(spark).filter("src_order not in (12, 13, 17)")
+    other = str(tmp_path / "other")
+    full_load(spark, spark.createDataFrame(LINES, COLS), other)
+    delivery.load_delivery(spark, corrected, other)
+    delivery.load_delivery(spark, _lines(spark), warehouse)
+    for _ in range(2):
+        delivery.replace_delivery(spark, corrected, warehouse)
+        assert _rows(spark, warehouse) == _rows(spark, other)
+    aside = [read_table(spark, path, delivery.QUARANTINED_LINES).orderBy("src_order").collect() for path in (warehouse, other)]
+    assert aside[0] == aside[1]
+
+
+def test_only_the_latest_delivery_is_replaced(spark, warehouse):
+    with pytest.raises(ValueError):
+        delivery.replace_delivery(spark, _lines(spark), warehouse)
+    delivery.load_delivery(spark, _lines(spark), warehouse)
+    later = _lines(spark).withColumn("src_file", F.lit("retail_2024_02_shop001.csv"))
+    delivery.load_delivery(spark, later, warehouse)
+    before = _rows(spark, warehouse)
+    with pytest.raises(delivery.LaterLoadError):
+        delivery.replace_delivery(spark, _lines(spark), warehouse)
+    assert _rows(spark, warehouse) == before
