@@ -14,22 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.sources.workspace import stage_parquet
+
 #: Bits of a quantity.
 BITS = 31
 
 
-def _ranges(found: Column, number: Column) -> Column:
-    """(bit, start) for each bit of ``number`` that ``found`` picks; ``start`` numbers the range."""
-    bits = F.filter(F.sequence(F.lit(0), F.lit(BITS - 1)), lambda bit: _bit(number, bit) == found)
-    return F.transform(bits, lambda bit: F.struct(bit.alias("bit"), (_above(number, bit) + 1 - found).alias("start")))
-
-
-def _above(number: Column, bit: Column) -> Column:
-    return F.floor(number / F.pow(F.lit(2.0), bit)).cast("bigint")
-
-
-def _bit(number: Column, bit: Column) -> Column:
-    return _above(number, bit) % 2
+def _in_ranges(lines: DataFrame, number: Column, found: int) -> DataFrame:
+    """A row for each bit of ``number`` that is ``found``, with the range (bit, start) it stands for."""
+    bits = lines.withColumn("number", number).withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1))))
+    above = F.call_function("shiftright", F.col("number"), F.col("bit"))
+    return bits.withColumn("start", above + (1 - found)).filter(above.bitwiseAND(F.lit(1)) == found).drop("number")
 
 
 def match_returns(sales: DataFrame) -> DataFrame:
@@ -45,13 +40,13 @@ def match_returns(sales: DataFrame) -> DataFrame:
     lines = sales.filter(returned | (~F.col("is_cancelled") & (quantity > 0))).select(
         "src_order", "invoice_no", "customer_id", "stock_code", "invoice_ts", returned.alias("returned"), F.abs(quantity).alias("units")
     )
+    # returns and sales are read apart: clean the lines once
+    lines = stage_parquet(lines, "sales-and-returns")
     asked = lines.filter("returned")
     # products a customer never returned need no ranges
     sold = lines.filter("not returned").join(asked.select("customer_id", "stock_code").distinct(), ["customer_id", "stock_code"], "left_semi")
-    dealt = asked.withColumn("r", F.explode(_ranges(F.lit(0), F.col("units") - 1))).unionByName(
-        sold.withColumn("r", F.explode(_ranges(F.lit(1), F.col("units"))))
-    )
-    so_far = Window.partitionBy("customer_id", "stock_code", "r").orderBy("invoice_ts", "returned", "src_order").rowsBetween(
+    dealt = _in_ranges(asked, F.col("units") - 1, 0).unionByName(_in_ranges(sold, F.col("units"), 1))
+    so_far = Window.partitionBy("customer_id", "stock_code", "bit", "start").orderBy("invoice_ts", "returned", "src_order").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     sale = F.when(~F.col("returned"), F.struct("invoice_ts", F.col("src_order").alias("sale"), F.col("invoice_no").alias("sale_invoice")))
     latest = dealt.withColumn("found", F.last(sale, ignorenulls=True).over(so_far)).filter("returned and found is not null")
