@@ -3,6 +3,8 @@
   python -m starloom full-load       --input DIR --warehouse DIR
   python -m starloom incremental-load --input DIR --warehouse DIR
   python -m starloom reload-facts    --input DIR --warehouse DIR
+  python -m starloom load-delivery   --input DIR --warehouse DIR
+  python -m starloom replace-delivery --input DIR --warehouse DIR
   python -m starloom backfill        --input DIR --warehouse DIR [--stop-after N]
   python -m starloom validate        --input DIR
   python -m starloom report NAME     --input DIR [--output DIR]
@@ -21,10 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import report_jobs, warehouse_jobs
 from starloom.plans.backfill import monthly_backfill
+from starloom.plans.delivery import load_delivery, replace_delivery
 from starloom.plans.inputs import invoice_lines
 from starloom.plans.warehouse import full_load, incremental_load, reload_facts
 
-LOADS = {"full-load": full_load, "incremental-load": incremental_load, "reload-facts": reload_facts}
+LOADS = {"full-load": full_load, "incremental-load": incremental_load, "reload-facts": reload_facts,
+         "load-delivery": load_delivery, "replace-delivery": replace_delivery}
 
 
 def _lines(spark: SparkSession, args) -> DataFrame:
