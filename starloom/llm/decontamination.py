@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrow_text import WORDS, slices, text_bytes
+from starloom.llm.tables import free_name
 from starloom.sources.workspace import stage_parquet
 
 #: Words of a phrase.
@@ -203,7 +204,8 @@ def is_contaminated(words_a_hit: int = 20) -> Column:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without those that ``is_contaminated`` tells; keys may be null or repeated."""
+    number = free_name(docs, "_number")
     # the number is fixed once the table is written
-    rows = stage_parquet(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered-documents")
-    found = contamination(rows, items, "_number", text).where(is_contaminated()).select("_number")
-    return rows.join(found, "_number", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = stage_parquet(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    found = contamination(rows, items, number, text).where(is_contaminated()).select(number)
+    return rows.join(found, number, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

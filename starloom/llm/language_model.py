@@ -22,7 +22,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +41,10 @@ TABULATED = 64
 
 END = b""
 
+#: Tables of the seating distributions by what they depend on.  They travel with the functions
+#: that use them, which ``functools.cache`` would tie to an installed package.
+_KNOWN: dict[tuple, tuple[np.ndarray, ...]] = {}
+
 
 def tokens(text: bytes) -> list[bytes]:
     """The words of a text and the end token."""
@@ -85,15 +88,17 @@ def count_from(sizes: list[tuple[int, int]], most: int) -> int:
     return least
 
 
-@cache
 def _partitions(discount: float) -> np.ndarray:
     """Logarithms of generalised Stirling numbers: row n, column t for n customers at t tables."""
+    if ("partitions", discount, TABULATED) in _KNOWN:
+        return _KNOWN["partitions", discount, TABULATED][0]
     logs = np.full((TABULATED + 1, TABULATED + 1), -np.inf)
     logs[0, 0] = 0.0
     for n in range(TABULATED):
         t = np.arange(1, n + 2)
         with np.errstate(divide="ignore"):
             logs[n + 1, 1 : n + 2] = np.logaddexp(logs[n, : n + 1], np.log(np.maximum(n - discount * t, 0)) + logs[n, 1 : n + 2])
+    _KNOWN["partitions", discount, TABULATED] = (logs,)
     return logs
 
 
@@ -104,11 +109,13 @@ def _shares(customers: np.ndarray, pull: np.ndarray, discount: float) -> np.ndar
     return shares / shares.sum(axis=1, keepdims=True)
 
 
-@cache
 def _start(discount: float) -> tuple[np.ndarray, np.ndarray]:
     """Expected tables of ``TABULATED`` customers over a grid of logarithms of the pull."""
-    grid = np.linspace(-60, 40, 4001)
-    return grid, _shares(np.full(len(grid), TABULATED), np.exp(grid), discount) @ np.arange(TABULATED + 1)
+    if ("start", discount, TABULATED) not in _KNOWN:
+        grid = np.linspace(-60, 40, 4001)
+        expected = _shares(np.full(len(grid), TABULATED), np.exp(grid), discount) @ np.arange(TABULATED + 1)
+        _KNOWN["start", discount, TABULATED] = (grid, expected)
+    return _KNOWN["start", discount, TABULATED]
 
 
 def expected_tables(customers: np.ndarray, pull: np.ndarray, discount: float) -> np.ndarray:

@@ -253,13 +253,16 @@ def group_near_duplicates(
 
     Documents linked by a chain of copies and of pairs with a similarity of ``least`` (0.8 or
     more, see ``BANDS``) share a class.  Its id is the key of its first row, where ``is_first``
-    is true for exactly one row of the class.
+    is true for exactly one row of the class.  Columns of ``docs`` with these three names are replaced.
     """
     if least < SIMILARITY:
         raise ValueError(f"the bands find pairs from a similarity of {SIMILARITY} on")
     columns = [c for c in docs.columns if c.lower() not in ("class_id", "class_size", "is_first")]
+    # other columns travel in a struct, where no name of theirs can clash
+    others = F.struct(F.col(f"`{key}`").alias("key"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns) if c not in (key, text)])
+    rows = docs.select(others.alias("_others"), F.col(f"`{text}`").alias("_text"))
     added = StructType([StructField("_digest", BinaryType()), StructField("_sketch", BinaryType()), StructField("_bands", ArrayType(LongType()))])
-    signed = with_text_columns(docs.select(*[F.col(f"`{c}`") for c in columns]), text, added, _sign)
+    signed = with_text_columns(rows, "_text", added, _sign)
     # the number is fixed once the table is written
     signed = stage_parquet(signed.withColumn("_row", F.monotonically_increasing_id()), "signed-documents")
 
@@ -273,7 +276,7 @@ def group_near_duplicates(
     buckets = stage_parquet(placed.join(full, "bucket"), "full-buckets")
     discard(placed)
     wanted = buckets.select("node").distinct()
-    texts = signed.select(F.col("_row").alias("node"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
+    texts = signed.select(F.col("_row").alias("node"), F.coalesce(F.col("_text").cast("string"), F.lit("")).alias("text"))
     # ids grow with the documents, so joins that carry texts are never left to a broadcast
     texts = stage_parquet(texts.join(wanted.hint("merge"), "node", "left_semi"), "candidate-texts")
     sketches = stage_parquet(signed.select(F.col("_row").alias("node"), "_sketch").join(wanted, "node", "left_semi"), "sketches")
@@ -283,15 +286,25 @@ def group_near_duplicates(
     discard(buckets)
 
     classes = copies.join(groups, "node", "left").select("_digest", F.coalesce("component", "node").alias("_class"))
-    members = stage_parquet(signed.select("_row", "_digest", F.col(f"`{key}`").alias("_key")).join(classes, "_digest"), "class-members")
+    members = stage_parquet(signed.select("_row", "_digest", F.col("_others.key").alias("_key")).join(classes, "_digest"), "class-members")
     sizes = members.groupBy("_class").agg(F.count(F.lit(1)).alias("class_size"))
     names = members.where("_row = _class").select("_class", F.col("_key").alias("class_id"))
     found = members.join(sizes.join(names, "_class"), "_class").select(
         "_row", "class_id", "class_size", (F.col("_row") == F.col("_class")).alias("is_first")
     )
-    return signed.drop("_digest", "_sketch", "_bands").join(found, "_row").drop("_row")
+    source = {key: "_others.key", text: "_text"}
+    return signed.drop("_digest", "_sketch", "_bands").join(found, "_row").select(
+        *[F.col(source.get(c, f"_others.c{i}")).alias(c) for i, c in enumerate(columns)], "class_id", "class_size", "is_first"
+    )
 
 
 def keep_first_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
     """One document of each class of near duplicates, with the columns of ``docs``."""
-    return group_near_duplicates(docs, key, text, least).where("is_first").select(*[F.col(f"`{c}`") for c in docs.columns])
+    others = {c: f"c{i}" for i, c in enumerate(docs.columns) if c not in (key, text)}
+    rows = docs.select(
+        F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"),
+        F.struct(F.lit(0), *[F.col(f"`{c}`").alias(name) for c, name in others.items()]).alias("others"),
+    )
+    first = group_near_duplicates(rows, "key", "text", least).where("is_first")
+    source = {key: "key", text: "text"}
+    return first.select(*[F.col(source[c] if c in source else f"others.{others[c]}").alias(c) for c in docs.columns])

@@ -328,9 +328,9 @@ def _tree(value: pa.Scalar) -> Shape:
 
 
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html", text: str = "text") -> DataFrame:
-    """``pages`` with the main text of each page in place of its HTML."""
+    """``pages`` with the main text of each page in place of its HTML and of any column named ``text``."""
     host = F.udf(lambda value: split_url(value)[0], "string")
-    kept = [c for c in pages.columns if c not in (html, text)]
+    kept = [c for c in pages.columns if c != html and c.lower() != text.lower()]
     rows = pages.select(
         F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), host(F.col(f"`{url}`").cast("string")).alias("host"),
         F.col(f"`{html}`").cast("string").alias("html"),

@@ -9,12 +9,13 @@ of the squares), so a document is scored in time linear in its distinct words.
 
 Null texts count as empty, and an empty text gets the score of its structure.  Null metadata
 adds nothing.  Repeated rows get equal scores, no rows give no rows, and columns of the input
-other than the text and the metadata never influence a score.
+other than the text and the metadata never influence a score.  They stay, whatever their names;
+only one with the name of the score is replaced.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from starloom.llm.arrow_text import WORDS, crc_array, segment_sums, slices, text_bytes, with_text_columns
-from starloom.llm.tables import bounded_share
+from starloom.llm.tables import bounded_share, free_name
 
 #: Most labelled documents that a model is fitted on; scoring always covers every document.
 MAX_LABELLED = 4_000
@@ -58,10 +59,13 @@ def _metadata_bucket(name: str, value: object) -> int:
     return crc32(f"{name}={value}".encode())
 
 
-def sparse_rows(texts: pa.Array, batch: pa.RecordBatch, metadata: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Entries of each document in a batch: indices, values, and how many each document has."""
+def sparse_rows(texts: pa.Array, batch: pa.RecordBatch, metadata: Mapping[str, str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Entries of each document in a batch: indices, values, and how many each document has.
+
+    ``metadata`` has the batch's column for each metadata name.
+    """
     texts = text_bytes(texts)
-    meta = [batch.column(f"meta_{i}").to_pylist() for i in range(len(metadata))]
+    meta = [batch.column(column).to_pylist() for column in metadata.values()]
     indices, values, lengths = [], [], np.zeros(len(texts), np.int64)
     for row, text in enumerate(texts):
         hashes = crc_array(text.translate(WORDS).split())
@@ -128,8 +132,10 @@ def fit_machine(
     return FactorisationMachine(bias, linear.astype(np.float32), vectors.astype(np.float32))
 
 
-def _with_metadata(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
-    return docs.select("*", *[F.col(f"`{name}`").alias(f"meta_{i}") for i, name in enumerate(metadata)])
+def _with_metadata(docs: DataFrame, metadata: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with a copy of each metadata column, and the names of the copies."""
+    copies = {name: free_name(docs, f"meta_{i}") for i, name in enumerate(metadata)}
+    return docs.select("*", *[F.col(f"`{name}`").alias(copy) for name, copy in copies.items()]), copies
 
 
 @dataclass(frozen=True)
@@ -141,16 +147,15 @@ class QualityModel:
 
     def score(self, docs: DataFrame, text: str = "text", name: str = "score", keep_text: bool = True) -> DataFrame:
         """``docs`` with a column ``name``, the probability that a document is good."""
-        machine, metadata = self.machine, self.metadata
+        machine = self.machine
+        docs, metadata = _with_metadata(docs, self.metadata)
 
         def compute(texts: pa.Array, batch: pa.RecordBatch) -> list[pa.Array]:
             logits = machine.logits(*sparse_rows(texts, batch, metadata))
             return [pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30))), pa.float64())]
 
-        rows = with_text_columns(
-            _with_metadata(docs, metadata), text, StructType([StructField(name, DoubleType())]), compute, keep_text
-        )
-        return rows.drop(*[f"meta_{i}" for i in range(len(metadata))])
+        rows = with_text_columns(docs, text, StructType([StructField(name, DoubleType())]), compute, keep_text)
+        return rows.drop(*metadata.values())
 
 
 def fit_quality(
@@ -163,7 +168,7 @@ def fit_quality(
     document every score is 0.5.
     """
     rows = bounded_share(labelled.where(F.col(label).isin(0, 1)), key, max_labelled)
-    rows = _with_metadata(
+    rows, columns = _with_metadata(
         rows.select(F.col(key), F.col(label), F.col(text).alias("text"), *[c for c in metadata if c not in (key, label, text)]),
         metadata,
     )
@@ -171,7 +176,7 @@ def fit_quality(
 
     def entries(batches):
         for part in slices(batches, "text"):
-            indices, values, lengths = sparse_rows(part.column("text"), part, names)
+            indices, values, lengths = sparse_rows(part.column("text"), part, columns)
             ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [

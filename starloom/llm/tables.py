@@ -11,6 +11,14 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``docs`` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def crc_fold(key: str, folds: int) -> Column:
     """A row's fold, 0 to ``folds`` - 1, from the CRC-32 of its key's text; null keys: null."""
     return (F.crc32(F.col(key).cast("string").cast("binary")) % folds).cast("int")

@@ -133,7 +133,5 @@ def test_tables_follow_their_distribution(monkeypatch):
     cases = [(n, pull, discount) for n in (2, 50, 400) for pull in (0.01, 1.0, 40.0) for discount in (0.3, 0.9)]
     drawn = [L.draw_tables(np.full(20_000, n), np.full(20_000, pull), discount, random).mean() for n, pull, discount in cases]
     monkeypatch.setattr(L, "TABULATED", 400)
-    L._partitions.cache_clear()
     exact = [(L._shares(np.array([n]), np.array([pull]), discount) @ np.arange(401))[0] for n, pull, discount in cases]
-    L._partitions.cache_clear()
     assert np.allclose(drawn, exact, rtol=0.03)
