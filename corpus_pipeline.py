@@ -4,6 +4,10 @@ Each stage takes the documents that the one before it kept and returns those tha
 good ones, then harmless ones, then one of each group of near duplicates, then those without
 benchmark passages.  The last stage drops and repeats documents so that the languages reach
 their target weights.  Every stage's result is stored before the next one reads it.
+
+Null texts count as empty, repeated rows are near duplicates of each other, and no documents give
+none.  Columns beside the text and the key may have any name and pass through unchanged; only the
+last stage replaces those named like the columns that it adds.
 """
 
 from __future__ import annotations
@@ -15,20 +19,22 @@ from starloom.llm.decontamination import drop_contaminated
 from starloom.llm.mixing import mix_to_targets
 from starloom.llm.near_duplicates import keep_first_of_each
 from starloom.llm.queries import LANGUAGE_WEIGHTS, LEAST_QUALITY, LEAST_TOXICITY, quality_model, toxicity_model
-from starloom.llm.tables import corpus_table
+from starloom.llm.tables import corpus_table, free_name
 from starloom.sources.workspace import stage_parquet
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = quality_model(spark, sf_dir).score(docs, name="_quality")
-    return scored.where(F.col("_quality") >= LEAST_QUALITY).drop("_quality")
+    quality = free_name(docs, "quality")
+    scored = quality_model(spark, sf_dir).score(docs, name=quality)
+    return scored.where(F.col(quality) >= LEAST_QUALITY).drop(quality)
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not toxic."""
-    scored = toxicity_model(spark, sf_dir).score(docs, name="_toxicity")
-    return scored.where(F.col("_toxicity") < LEAST_TOXICITY).drop("_toxicity")
+    toxicity = free_name(docs, "toxicity")
+    scored = toxicity_model(spark, sf_dir).score(docs, name=toxicity)
+    return scored.where(F.col(toxicity) < LEAST_TOXICITY).drop(toxicity)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +50,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as many times as gives the languages their target weights."""
     mixed = mix_to_targets(docs, docs.withColumn("domain", F.col("lang")), LANGUAGE_WEIGHTS).where("copies > 0")
-    return mixed.select("*", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
+    copy = free_name(mixed, "copy")
+    return mixed.select("*", F.explode(F.sequence(F.lit(1), "copies")).alias(copy)).drop(copy)
 
 
 STAGES = [
