@@ -11,10 +11,13 @@ from starloom.operators import profiling as P
 from starloom.operators import reports as R
 from starloom.operators.facts import route_facts_summary as _route_summary
 from starloom.operators.facts import route_flags
+from starloom.operators.outliers import unusual_sales_lines as outlying_lines
+from starloom.operators.recommend import recommend_products as suggest_products
 from starloom.operators.returns import match_returns
 from starloom.operators.views import adjustment_view, sales_view
 from starloom.plans import inputs as I
 from starloom.rules import GUEST_CUSTOMER_ID
+from starloom.sources.workspace import stage_parquet
 
 
 def net_revenue_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,3 +198,20 @@ def weekly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def match_cancellations_to_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The original sale behind each returned line of an identified customer."""
     return match_returns(I.sales(spark, folder).filter(F.col("customer_id") != GUEST_CUSTOMER_ID))
+
+
+def unusual_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines whose quantity or price is far from what their product usually shows."""
+    lines = route_flags(I.clean_lines(spark, folder)).filter("in_sales")
+    return outlying_lines(stage_parquet(lines.select("src_order", "invoice_no", "stock_code", "quantity", "unit_price"), "sales-lines"))
+
+
+def recommend_products(spark: SparkSession, folder: str, held_out_days: int = 28) -> DataFrame:
+    """Ten further products for each identified customer, learned without the last ``held_out_days``.
+
+    The days held out show how many suggestions customers took up afterwards.
+    """
+    known = I.sales(spark, folder).filter(~F.col("is_cancelled") & (F.col("customer_id") != GUEST_CUSTOMER_ID))
+    purchases = stage_parquet(known.select("customer_id", "stock_code", "date"), "purchases")
+    last = purchases.agg(F.max("date")).first()[0]
+    return suggest_products(purchases.filter(F.col("date") <= F.date_sub(F.lit(last), held_out_days)))
