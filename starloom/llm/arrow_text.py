@@ -11,12 +11,14 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-#: Text handled at once inside a task; a single longer text is still handled whole.
-SLICE_BYTES = 8 << 20
+#: Text handled at once inside a task; a single longer text is still handled whole.  The arrays
+#: made from it take up to fifty times as much memory.
+SLICE_BYTES = 2 << 20
 
 _WORD_SIGNS = b"0123456789abcdefghijklmnopqrstuvwxyz"
 
@@ -46,10 +48,9 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
 def slices(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """The batches cut so that each part holds at most ``SLICE_BYTES`` of text, or one row."""
     for batch in batches:
-        sizes = batch.column(text).cast(pa.large_binary()).to_pylist()
+        sizes = pc.binary_length(batch.column(text)).fill_null(0).to_pylist()
         start, held = 0, 0
-        for row, value in enumerate(sizes):
-            size = len(value or b"")
+        for row, size in enumerate(sizes):
             if held + size > SLICE_BYTES and row > start:
                 yield batch.slice(start, row - start)
                 start, held = row, 0

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from starloom.llm.arrow_text import WORDS, crc_array, text_bytes, with_text_columns
+from starloom.llm.arrow_text import WORDS, crc_array, slices, text_bytes, with_text_columns
 from starloom.operators.components import connected_components
 from starloom.sources.workspace import discard, stage_parquet
 
@@ -155,8 +155,9 @@ def _compare_pairs(pairs: DataFrame, values: DataFrame, accept: Callable[[list,
     both = pairs.join(one, "src").join(two, "dst").select("src", "dst", "one", "two")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = accept(batch.column("one").to_pylist(), batch.column("two").to_pylist()) if len(batch) else []
+        # values of a batch may be long texts, so they are cut to parts of bounded size
+        for batch in slices(batches, "one"):
+            kept = accept(batch.column("one").to_pylist(), batch.column("two").to_pylist())
             yield batch.select(["src", "dst"]).filter(pa.array(kept, pa.bool_()))
 
     return both.mapInArrow(compare, "src bigint, dst bigint")
