@@ -48,7 +48,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
 def slices(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """The batches cut so that each part holds at most ``SLICE_BYTES`` of text, or one row."""
     for batch in batches:
-        sizes = pc.binary_length(batch.column(text)).fill_null(0).to_pylist()
+        sizes = pc.binary_length(batch.column(text).cast(pa.large_binary())).fill_null(0).to_pylist()
         start, held = 0, 0
         for row, size in enumerate(sizes):
             if held + size > SLICE_BYTES and row > start:
