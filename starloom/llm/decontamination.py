@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrow_text import WORDS, slices, text_bytes
 from starloom.llm.tables import free_name
-from starloom.sources.workspace import stage_parquet
+from starloom.sources.workspace import LARGE_ROWS, stage_parquet
 
 #: Words of a phrase.
 PHRASE = 13
@@ -60,7 +60,8 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     rows = docs.select(F.col(f"`{key}`").cast("string").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
     # the number is fixed once the table is written
     return stage_parquet(
-        rows.mapInArrow(index, _SEGMENT).withColumn("segment", F.monotonically_increasing_id()), "positional-index"
+        rows.mapInArrow(index, _SEGMENT).withColumn("segment", F.monotonically_increasing_id()), "positional-index",
+        LARGE_ROWS,
     )
 
 

@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow.dataset as ds
+
 from starloom.llm.decontamination import build_index, contamination, drop_contaminated, find_phrases
 
 
@@ -53,3 +55,11 @@ def test_clean_documents_share_keys_with_contaminated_ones(spark):
     docs = spark.createDataFrame([(None, item), (None, "clean"), (7, item), (7, "clean too")], "doc_id bigint, text string")
     items = spark.createDataFrame([(1, item)], "item_id int, text string")
     assert sorted(r["text"] for r in drop_contaminated(docs, items).collect()) == ["clean", "clean too"]
+
+
+def test_index_is_stored_in_small_row_groups(spark):
+    numbers = "sequence(id * 150000, id * 150000 + 149999)"
+    docs = spark.range(30, numPartitions=1).selectExpr("id AS doc_id", f"array_join({numbers}, ' ') AS text")
+    files = ds.dataset([path.removeprefix("file:").replace("///", "/") for path in build_index(docs).inputFiles()])
+    groups = [group for part in files.get_fragments() for group in part.row_groups]
+    assert max(group.total_byte_size for group in groups) < 32 << 20
