@@ -16,6 +16,7 @@ from starloom.operators import profiling as P
 from starloom.operators import reports as R
 from starloom.operators import views as V
 from starloom.operators.cleaning import clean_invoice_lines
+from starloom.plans import report_jobs
 from starloom.sources.tables import read_input
 
 
@@ -207,3 +208,10 @@ def test_invoice_value_percentiles_within_bounds(spark, data_dir, lines):
         for q, col in ((0.5, "p50"), (0.9, "p90")):
             e = exact(list(g.v), q)
             assert abs(r[col] - e) <= 0.05 * abs(e), (country, q, r[col], e)
+
+
+@pytest.mark.parametrize("job", [report_jobs.daily_revenue_moving_average])
+def test_reports_with_several_steps_read_the_lines_once(spark, sf001, job):
+    report = job(spark, sf001)
+    assert report.count() > 0
+    assert not [path for path in report.inputFiles() if "invoice_lines" in path]  # they read the stored sums
