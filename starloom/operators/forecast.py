@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import week_start
+from starloom.sources.workspace import stage_parquet
 
 
 def weekly_units(sales: DataFrame) -> DataFrame:
@@ -17,7 +18,10 @@ def weekly_units(sales: DataFrame) -> DataFrame:
     sold = sales.filter(~F.col("is_cancelled")).select(
         "stock_code", week_start(F.col("invoice_ts")).alias("week_start"), "quantity"
     )
-    weekly = sold.groupBy("stock_code", "week_start").agg(F.sum("quantity").cast("bigint").alias("units"))
+    # the last week, the first weeks and the grid all read the sums: read the lines once
+    weekly = stage_parquet(
+        sold.groupBy("stock_code", "week_start").agg(F.sum("quantity").cast("bigint").alias("units")), "weekly-units"
+    )
     last_week = weekly.select(F.max("week_start")).scalar()
     spans = weekly.groupBy("stock_code").agg(F.min("week_start").alias("first_week"))
     grid = spans.select(

@@ -210,7 +210,7 @@ def test_invoice_value_percentiles_within_bounds(spark, data_dir, lines):
             assert abs(r[col] - e) <= 0.05 * abs(e), (country, q, r[col], e)
 
 
-@pytest.mark.parametrize("job", [report_jobs.daily_revenue_moving_average])
+@pytest.mark.parametrize("job", [report_jobs.daily_revenue_moving_average, report_jobs.weekly_demand_forecast])
 def test_reports_with_several_steps_read_the_lines_once(spark, sf001, job):
     report = job(spark, sf001)
     assert report.count() > 0
