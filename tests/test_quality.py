@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from starloom.operators import quality as Q
 from starloom.operators.cleaning import clean_invoice_lines
 from starloom.schemas import RAW_COLUMNS
+from starloom.sources.tables import read_input
 
 RAW = "src_order long, src_file string, " + ", ".join(f"{c} string" for c in RAW_COLUMNS)
 GOOD = ("1001", "100A", "red mug", "6", "12/3/2010 8:26", "2.55", "17.0", "United Kingdom")
@@ -108,3 +109,10 @@ def test_stored_dimension_drift(spark):
     got = {(r["dimension"], r["surrogate_key"], r["stored_value"], r["current_value"])
            for r in stored_dimension_drift(clean, customers, products).collect()}
     assert got == {("customer", 1, "UK", "United Kingdom"), ("product", 1, "RED MUG", "BLUE MUG")}
+
+
+def test_references_are_counted_in_one_pass_over_the_lines(spark, sf001):
+    stored = [read_input(spark, sf001, name) for name in ("dw_customer", "dw_product", "dw_country")]
+    report = Q.check_delete_restrict(clean_invoice_lines(read_input(spark, sf001, "invoice_lines")), *stored)
+    assert report.count() == sum(table.count() for table in stored)
+    assert not [path for path in report.inputFiles() if "invoice_lines" in path]
