@@ -116,3 +116,10 @@ def test_references_are_counted_in_one_pass_over_the_lines(spark, sf001):
     report = Q.check_delete_restrict(clean_invoice_lines(read_input(spark, sf001, "invoice_lines")), *stored)
     assert report.count() == sum(table.count() for table in stored)
     assert not [path for path in report.inputFiles() if "invoice_lines" in path]
+
+
+def test_lines_are_judged_once_for_both_tables(spark, sf001):
+    raw = read_input(spark, sf001, "invoice_lines")
+    tables = Q.split_quarantine(raw)
+    assert sum(table.count() for table in tables) == raw.count()
+    assert not [path for table in tables for path in table.inputFiles() if "invoice_lines" in path]
