@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.sources.workspace import stage
+from starloom.sources.workspace import stage, stage_parquet
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the record number in the lower 33 bits
 
@@ -134,3 +134,44 @@ def number_flagged(lines: DataFrame, bucket: str, order: str, keys: dict[str, st
     joined = lines.join(before, bucket)
     running = {key: F.col(f"_{flag}_before") + F.sum(F.col(flag).cast("long")).over(so_far) for flag, key in keys.items()}
     return joined.select(*lines.columns, *[F.when(F.col(flag), running[key]).alias(key) for flag, key in keys.items()])
+
+
+#: Ranks are looked up in shelves of 4096 consecutive order values, 64 words of 64 bits each.
+_SHELF_BITS, _WORD_BITS = 12, 6
+DEFAULT_BROADCAST_SHELVES = 500_000
+
+
+def flagged_ranks(lines: DataFrame, flag: str, order: str) -> DataFrame | None:
+    """Where the rows with ``flag`` lie among the values of ``order``, one bit for each value.
+
+    ``with_rank`` reads a row's number from it, so that rows are numbered in order without being
+    sorted or moved.  None if a value is missing or repeated, since then one bit cannot stand for a row.
+    """
+    flagged = lines.filter(F.col(flag))
+    words = flagged.groupBy(F.shiftright(order, _WORD_BITS).alias("_word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, cast({order} & 63 as int)))").alias("bits")
+    ).withColumn("_shelf", F.shiftright("_word", _SHELF_BITS - _WORD_BITS))
+    so_far = Window.partitionBy("_shelf").orderBy("_word").rowsBetween(Window.unboundedPreceding, -1)
+    counted = words.withColumn("before", F.coalesce(F.sum(F.bit_count("bits")).over(so_far), F.lit(0)).cast("int"))
+    word = F.struct(F.col("_word").bitwiseAND(63).cast("short").alias("word"), "bits", "before")
+    shelves = counted.groupBy("_shelf").agg(F.collect_list(word).alias("w"), F.sum(F.bit_count("bits")).alias("_rows"))
+    ranks = stage_parquet(ordered_prefix_sum(shelves, ["_shelf"], "_rows", "_rank", "_earlier").select(
+        "_shelf", F.col("_earlier").cast("long").alias("_earlier"), F.col("w.word").alias("_words"),
+        F.col("w.bits").alias("_bits"), F.col("w.before").alias("_before"), "_rows",
+    ), "ranks")
+    return ranks if (ranks.agg(F.sum("_rows")).first()[0] or 0) == flagged.count() else None
+
+
+def with_rank(lines: DataFrame, ranks: DataFrame, order: str, key: str, start: int = 1) -> DataFrame:
+    """Number flagged rows ``start``, ``start`` + 1, ... in ``order`` by their ``flagged_ranks``."""
+    at = F.array_position("_words", F.shiftright(order, _WORD_BITS).bitwiseAND(63).cast("short")).cast("int")
+    up_to = F.expr(f"shiftrightunsigned(-1L, 63 - cast({order} & 63 as int))")
+    inside = F.element_at("_before", at) + F.bit_count(F.element_at("_bits", at).bitwiseAND(up_to))
+    joined = lines.withColumn("_shelf", F.shiftright(order, _SHELF_BITS)).join(
+        broadcast_up_to(ranks.drop("_rows"), DEFAULT_BROADCAST_SHELVES), "_shelf")
+    return joined.select(*lines.columns, (F.col("_earlier") + inside + F.lit(start - 1)).cast("long").alias(key))
+
+
+def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, to be sent to every executor in joins unless it has more than ``rows`` rows."""
+    return F.broadcast(df) if df.count() <= rows else df

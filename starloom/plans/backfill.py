@@ -35,7 +35,7 @@ from starloom.plans.warehouse import (
 from starloom.rules import FEE_CODES, UNKNOWN_DESCRIPTION
 from starloom.schemas import DIMENSIONS, FACTS, TableSpec
 from starloom.sources.tables import NextVersion, read_table
-from starloom.sources.workspace import discard, stage, stage_parquet
+from starloom.sources.workspace import ORDERED_ROWS, discard, stage, stage_parquet
 
 MONTH = "load_month"
 
@@ -138,7 +138,7 @@ def _load_months(spark: SparkSession, clean: DataFrame, warehouse: str, months:
             for spec in FACTS:
                 version.write(facts[spec.name].filter(F.col(MONTH) == F.lit(month)), spec, "append")
             version.write(spark.createDataFrame([done], PROGRESS_SCHEMA).coalesce(1), PROGRESS, "append")
-    discard(star.routed.staged)
+    star.routed.discard()
 
 
 def monthly_backfill(spark: SparkSession, raw: DataFrame, warehouse: str, fee_codes=FEE_CODES,
@@ -151,7 +151,7 @@ def monthly_backfill(spark: SparkSession, raw: DataFrame, warehouse: str, fee_co
     tagged = raw.withColumn(MONTH, delivery_month(F.col("src_file")))
     done = completed_months(spark, warehouse).select(F.col("file_month").alias(MONTH))
     fresh = tagged.join(done, MONTH, "left_anti")
-    clean = stage_parquet(clean_invoice_lines(fresh, strict=False, keep=(MONTH,)), "backfill-lines")
+    clean = stage_parquet(clean_invoice_lines(fresh, strict=False, keep=(MONTH,)), "backfill-lines", ORDERED_ROWS)
     months = sorted(row[MONTH] for row in clean.select(MONTH).distinct().collect())[:stop_after]
     if months:
         _load_months(spark, clean, warehouse, months, fee_codes)

@@ -9,8 +9,9 @@ key-mapped lines are staged once in src_order and feed all three facts.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from starloom.operators.facts import RoutedLines, map_surrogate_keys
 from starloom.rules import FEE_CODES, TEXT_LIMITS, TOTAL_AMOUNT_PRECISION, UNIT_PRICE_PRECISION
 from starloom.schemas import DIMENSIONS, FACTS, TABLES
 from starloom.sources.tables import NextVersion, read_table, write_table
-from starloom.sources.workspace import discard, stage, stage_parquet
+from starloom.sources.workspace import ORDERED_ROWS, discard, stage, stage_parquet
 
 
 log = logging.getLogger(__name__)
@@ -34,19 +35,21 @@ class LoadValidationError(RuntimeError):
     """The input or a table to be written breaks a warehouse rule; nothing was written."""
 
 
+ALL_FACTS = ("fact_sales", "fact_invoice_fees", "fact_inventory_adjustments")
+
+
 @dataclass
 class Star:
-    """The eight tables of one load, ready to validate and write."""
+    """The tables of one load, ready to validate and write."""
 
     dims: dict[str, DataFrame]
     routed: RoutedLines
-    facts: dict[str, DataFrame] = field(default_factory=dict)
+    names: tuple[str, ...] = ALL_FACTS
 
-    def __post_init__(self):
-        self.facts = self.routed.facts()
-
-
-ALL_FACTS = ("fact_sales", "fact_invoice_fees", "fact_inventory_adjustments")
+    @cached_property
+    def facts(self) -> dict[str, DataFrame]:
+        """The facts in ``names``, numbered when they are first asked for."""
+        return {name: getattr(self.routed, name)() for name in self.names}
 
 
 def _routing_checks(fee_codes, facts=ALL_FACTS) -> dict:
@@ -119,7 +122,7 @@ def build_star(spark: SparkSession, clean: DataFrame, dims: dict[str, DataFrame]
     log.info("%d invoice lines read", routed.input_lines)
     problems = [f"{v} lines: {k}" for k, v in routed.check_totals().items() if v]
     raise_if(problems)
-    return Star(dims, routed)
+    return Star(dims, routed, tuple(facts))
 
 
 def observed_write(version: NextVersion, df: DataFrame, name: str, mode: str, amount: bool) -> tuple[int, Decimal | None]:
@@ -135,7 +138,7 @@ def observed_write(version: NextVersion, df: DataFrame, name: str, mode: str, am
 
 def discard_staged(clean: DataFrame, star: Star) -> None:
     """Delete a load's staged lines once its tables are written."""
-    discard(star.routed.staged)
+    star.routed.discard()
     discard(clean)
 
 
@@ -151,7 +154,7 @@ def full_load(spark: SparkSession, raw: DataFrame, warehouse: str, fee_codes=FEE
     Dimensions are derived from the lines, keys are dense and deterministic, so a rerun or a
     restart after a failure writes identical tables.
     """
-    clean = stage_parquet(clean_invoice_lines(raw, strict=False), "clean-lines")
+    clean = stage_parquet(clean_invoice_lines(raw, strict=False), "clean-lines", ORDERED_ROWS)
     dims = {
         "dim_date": stage(D.dim_date(clean)),
         "dim_time": D.dim_time(spark),
@@ -180,7 +183,7 @@ def reload_facts(spark: SparkSession, raw: DataFrame, warehouse: str, fee_codes=
     or country is not stored fails the load before any fact is emptied.
     Returns (table_name, rows_loaded, amount_total).
     """
-    clean = stage_parquet(clean_invoice_lines(raw, strict=False), "clean-lines")
+    clean = stage_parquet(clean_invoice_lines(raw, strict=False), "clean-lines", ORDERED_ROWS)
     report = []
     with NextVersion(spark, warehouse) as version:
         star = build_star(spark, clean, stored_dims(spark, warehouse), fee_codes)
@@ -231,7 +234,7 @@ def incremental_load(spark: SparkSession, raw: DataFrame, warehouse: str, fee_co
     stored twice uses its smaller key; a null stored is_physical counts as not physical).
     Returns (table_name, rows_added, rows_total).
     """
-    clean = stage_parquet(clean_invoice_lines(raw, strict=False), "clean-lines")
+    clean = stage_parquet(clean_invoice_lines(raw, strict=False), "clean-lines", ORDERED_ROWS)
     report = []
     with NextVersion(spark, warehouse) as version:
         stored = stored_dims(spark, warehouse)

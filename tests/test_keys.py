@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from starloom.operators import dimensions as D
 from starloom.operators.cleaning import clean_invoice_lines
 from starloom.operators.facts import RoutedLines, map_surrogate_keys
-from starloom.operators.keys import bucket_width, number_flagged, ordered_prefix_sum, with_dense_key
+from starloom.operators.keys import (
+    bucket_width, flagged_ranks, number_flagged, ordered_prefix_sum, with_dense_key, with_rank,
+)
 from starloom.sources.tables import read_input
 
 
@@ -37,6 +39,35 @@ def test_flagged_rows_are_numbered_across_thousands_of_buckets(spark):
     assert got == {v: (expected.get(v), 1 if v == 0 else None) for v in orders}
 
 
+def test_ranks_number_flagged_rows_without_sorting_them(spark):
+    rng = random.Random(7)
+    orders = rng.sample(range(-9_000, 9_000), 9_000) + [63 + 2**40, 64 + 2**40, 2**62]
+    df = spark.createDataFrame([(v, v % 3 != 0) for v in orders], "v long, flag boolean").repartition(4)
+    numbered = with_rank(df.filter("flag"), flagged_ranks(df, "flag", "v"), "v", "k", start=5)
+    expected = {v: n for n, v in enumerate(sorted(v for v in orders if v % 3), 5)}
+    assert {r["v"]: r["k"] for r in numbered.collect()} == expected
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "SortMergeJoin" not in plan
+
+
+def test_missing_or_repeated_orders_have_no_ranks(spark):
+    for values in ([1, 1, 2], [None, 1, 2]):
+        df = spark.createDataFrame([(v, True) for v in values], "v long, flag boolean")
+        assert flagged_ranks(df, "flag", "v") is None
+
+
+def test_lines_are_not_shuffled_to_large_dimensions(spark, data_dir):
+    clean = clean_invoice_lines(read_input(spark, os.path.join(data_dir, "sf0.001"), "invoice_lines"))
+    dims = D.dim_customer(clean), D.dim_product(clean), D.dim_country(clean)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # every dimension counts as large
+    try:
+        plan = map_surrogate_keys(clean, *dims)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan
+
+
 def test_prefix_sum_matches_running_total(spark):
     rng = random.Random(5)
     rows = [(f"p{i:05d}", rng.randint(1, 1000)) for i in range(2000)]
