@@ -123,3 +123,13 @@ def test_lines_are_judged_once_for_both_tables(spark, sf001):
     tables = Q.split_quarantine(raw)
     assert sum(table.count() for table in tables) == raw.count()
     assert not [path for table in tables for path in table.inputFiles() if "invoice_lines" in path]
+
+
+def test_null_tokens_are_looked_up_in_one_set(spark, capsys):
+    clean_invoice_lines(_raw(spark, [GOOD])).filter("unit_price > 0 and customer_id <> '-1'").explain()
+    plan = capsys.readouterr().out
+    assert "INSET" in plan and "IN (NA" not in plan
+    raw = _raw(spark, [("", "N/A", "nan", "6", "12/3/2010 8:26", "#N/A", "<NA>", " NA")])
+    (line,) = clean_invoice_lines(raw).collect()
+    assert (line["invoice_no"], line["stock_code"], line["description"]) == (None, "nan", "UNKNOWN")
+    assert (line["unit_price"], line["customer_id"], line["country"]) == (None, "-1", "NA")
