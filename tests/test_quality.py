@@ -133,3 +133,24 @@ def test_null_tokens_are_looked_up_in_one_set(spark, capsys):
     (line,) = clean_invoice_lines(raw).collect()
     assert (line["invoice_no"], line["stock_code"], line["description"]) == (None, "nan", "UNKNOWN")
     assert (line["unit_price"], line["customer_id"], line["country"]) == (None, "-1", "NA")
+
+
+def test_references_of_all_facts_are_counted_by_key(spark, capsys):
+    rows = [
+        GOOD,
+        ("1002", "B", "x", "1", "12/3/2010 8:26", "5", "17", "UK"),     # write-off: a sale and an adjustment
+        ("1003", "POST", "x", "1", "12/3/2010 8:26", "0", "17", "UK"),  # free fee: a fee and an adjustment
+        ("1004", "100A", "x", "1", "12/3/2010 8:26", "", "99", "FR"),   # no price: in no fact
+    ]
+    refs = Q.fact_references(clean_invoice_lines(_raw(spark, rows)))
+    refs.explain("formatted")
+    keys = [text for text in capsys.readouterr().out.splitlines() if text.startswith("Keys")]
+    assert keys and not any("fact_table" in text for text in keys)
+    assert {tuple(row) for row in refs.collect()} == {
+        ("fact_sales", "customer", "17", 2), ("fact_sales", "product", "100A", 1), ("fact_sales", "product", "B", 1),
+        ("fact_sales", "country", "United Kingdom", 1), ("fact_sales", "country", "UK", 1), ("fact_sales", "date", "20101203", 2),
+        ("fact_invoice_fees", "customer", "17", 1), ("fact_invoice_fees", "product", "POST", 1),
+        ("fact_invoice_fees", "country", "UK", 1), ("fact_invoice_fees", "date", "20101203", 1),
+        ("fact_inventory_adjustments", "product", "B", 1), ("fact_inventory_adjustments", "product", "POST", 1),
+        ("fact_inventory_adjustments", "date", "20101203", 2),
+    }
