@@ -98,6 +98,15 @@ def completed_months(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_table(spark, warehouse, PROGRESS, missing_ok=True)
 
 
+def unrecorded_lines(spark: SparkSession, raw: DataFrame, warehouse: str) -> DataFrame:
+    """The lines of months not yet loaded, with their ``load_month``.
+
+    The recorded months, one row each, are sent to the lines, so that no raw line is moved.
+    """
+    done = completed_months(spark, warehouse).select(F.col("file_month").alias(MONTH))
+    return raw.withColumn(MONTH, delivery_month(F.col("src_file"))).join(F.broadcast(done), MONTH, "left_anti")
+
+
 def _counts(df: DataFrame, **counts) -> dict[dt.date, dict[str, int]]:
     rows = df.groupBy(MONTH).agg(*[count.alias(name) for name, count in counts.items()]).collect()
     return {row[MONTH]: row.asDict() for row in rows}
@@ -148,9 +157,7 @@ def monthly_backfill(spark: SparkSession, raw: DataFrame, warehouse: str, fee_co
     ``stop_after`` stops after that many months in this call, as an operator would stop a
     long backfill; calling again resumes with the next month.
     """
-    tagged = raw.withColumn(MONTH, delivery_month(F.col("src_file")))
-    done = completed_months(spark, warehouse).select(F.col("file_month").alias(MONTH))
-    fresh = tagged.join(done, MONTH, "left_anti")
+    fresh = unrecorded_lines(spark, raw, warehouse)
     clean = stage_parquet(clean_invoice_lines(fresh, strict=False, keep=(MONTH,)), "backfill-lines", ORDERED_ROWS)
     months = sorted(row[MONTH] for row in clean.select(MONTH).distinct().collect())[:stop_after]
     if months:

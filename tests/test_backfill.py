@@ -2,7 +2,7 @@
 
 import pytest
 
-from starloom.plans.backfill import completed_months, monthly_backfill
+from starloom.plans.backfill import completed_months, monthly_backfill, unrecorded_lines
 from starloom.plans.warehouse import LoadValidationError, incremental_load
 from starloom.sources.tables import init_warehouse, read_table
 
@@ -84,3 +84,14 @@ def test_an_emptied_warehouse_is_filled_again(spark, tmp_path):
         assert len(_state(spark, warehouse)["fact_sales"]) == 1
         init_warehouse(spark, warehouse)
         assert len(_state(spark, warehouse)["fact_sales"]) == 0
+
+
+def test_lines_stay_where_they_are_when_recorded_months_are_left_out(spark, tmp_path):
+    warehouse = str(tmp_path / "wh")
+    raw = spark.createDataFrame(LINES, COLS)
+    for loaded, left in ((None, [1, 2, 3, 4, 5, 6]), (1, [3, 4, 5, 6])):
+        if loaded:
+            monthly_backfill(spark, raw, warehouse, stop_after=loaded)
+        fresh = unrecorded_lines(spark, raw, warehouse)
+        assert sorted(r["src_order"] for r in fresh.collect()) == left
+        assert "hashpartitioning" not in fresh._jdf.queryExecution().executedPlan().toString()
